@@ -62,3 +62,22 @@ def round_half_up_exact(x: Column, places: int = 2) -> Column:
 def round_half_even(x: Column, places: int) -> Column:
     """Banker's rounding, as used for average ratings (4.25 -> 4.2)."""
     return F.bround(x, places)
+
+
+def mean_half_even(x: Column, places: int = 1, input_scale: int = 4) -> Column:
+    """Exact mean of a group's non-NULL values rounded half to even.
+
+    An aggregate expression.  Values are summed as decimals with
+    ``input_scale`` places (exact for one-decimal ratings), and the quotient
+    is rounded with integer arithmetic, so a mean of exactly 4.25 gives 4.2
+    and a mean a hair above it gives 4.3.  NULL when there is no value.
+    """
+    total = F.sum(x.cast(f"decimal(18,{input_scale})"))
+    n = F.count(x).cast(_DEC)
+    units = (total * F.lit(10**input_scale)).cast(_DEC)
+    den = n * F.lit(10 ** (input_scale - places)).cast(_DEC)
+    q = F.call_function("div", units, den).cast(_DEC)
+    twice_r = (units - q * den) * F.lit(2)
+    up = (twice_r > den) | ((twice_r == den) & (F.pmod(q, F.lit(2)) == 1))
+    tenths = q + F.when(up, F.lit(1)).otherwise(F.lit(0))
+    return F.when(F.count(x) > 0, tenths.cast("double") / F.lit(float(10**places)))

@@ -44,3 +44,15 @@ PAYEE_DOCS = (
     "FROM merchant_docs WHERE tax_id IS NOT NULL) WHERE _rn = 1"
 )
 P2M = "SELECT * FROM silver WHERE txn_type = 'p2m' AND payee_tax_id IS NOT NULL"
+
+
+def mean_half_even(x: str, places: int = 1, input_scale: int = 4) -> str:
+    """DuckDB text for the exact mean of ``x`` rounded half to even."""
+    u = f"CAST(sum(CAST({x} AS DECIMAL(18,{input_scale}))) * {10**input_scale} AS HUGEINT)"
+    d = f"(count({x}) * CAST({10 ** (input_scale - places)} AS HUGEINT))"
+    q = f"({u} // {d})"
+    r2 = f"(2 * ({u} - {q} * {d}))"
+    return (
+        f"(CASE WHEN count({x}) > 0 THEN CAST({q} + CASE WHEN {r2} > {d} OR ({r2} = {d} AND {q} % 2 = 1) "
+        f"THEN 1 ELSE 0 END AS DOUBLE) / {10**places}.0 END)"
+    )
