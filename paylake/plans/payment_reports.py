@@ -831,3 +831,9 @@ GOLD_CONSISTENCY_CHECK_SQL = (
     "UNION ALL SELECT 'top_district_rows', least(5, d), least(5, d), true FROM f"
 )
 
+
+
+DISTRICT_VOLUME_SERIES_SQL = (
+    "SELECT district, total_amount, 'S/' || format('{:,.0f}', total_amount) AS amount_label "
+    f"FROM ({TOP_DISTRICTS_SQL})"
+)

@@ -123,13 +123,13 @@ def publish_table(
         writer = writer.partitionBy(*partition_by)
     writer.save(version)
     if not exists:
-        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        ddl = df.schema.toDDL() if not partition_by else None
-        if ddl:
-            spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING parquet LOCATION {_sql_text(version)}")
-        else:
-            spark.sql(f"CREATE TABLE {_quote(name)} USING parquet{parts} LOCATION {_sql_text(version)}")
+        if partition_by:
+            # Partition columns are inferred from the folder layout.
+            spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION {_sql_text(version)}")
             spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+        else:
+            ddl = df.schema.toDDL()
+            spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING parquet LOCATION {_sql_text(version)}")
     else:
         if added:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
