@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -251,17 +252,20 @@ def apply_inbox_batch(spark: SparkSession, batch: DataFrame, collection: str, ki
     its name comes after its insertion, so requests may arrive in any order
     and a replayed batch (same deterministic ids, same keys) changes nothing.
     """
-    checked = with_outcome(batch)
-    bad = checked.where(F.col("outcome") != "ok").drop("_v")
-    upsert_rows(spark, bad, quarantine, ["batch_no", "line_no"])
-    new_kills, inserts = request_effects(checked)
-    merged_kills = (
-        spark.table(kills).unionByName(new_kills).groupBy("_name").agg(F.max("_kill").alias("_kill"))
-    )
-    kills_now = publish_table(spark, merged_kills, kills)
-    current = spark.table(collection)
-    fresh = inserts.join(current.select("_id"), "_id", "left_anti")
-    publish_table(spark, surviving(current.unionByName(fresh), kills_now), collection)
+    checked = with_outcome(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = checked.where(F.col("outcome") != "ok").drop("_v")
+        upsert_rows(spark, bad, quarantine, ["batch_no", "line_no"])
+        new_kills, inserts = request_effects(checked)
+        merged_kills = (
+            spark.table(kills).unionByName(new_kills).groupBy("_name").agg(F.max("_kill").alias("_kill"))
+        )
+        kills_now = publish_table(spark, merged_kills, kills)
+        current = spark.table(collection)
+        fresh = inserts.join(current.select("_id"), "_id", "left_anti")
+        publish_table(spark, surviving(current.unionByName(fresh), kills_now), collection)
+    finally:
+        checked.unpersist()
 
 
 def streaming_inbox_apply(
