@@ -49,7 +49,7 @@ def round_half_up_exact(x: Column, places: int = 2) -> Column:
     numerator = n * F.lit(2 * scale).cast(_DEC) + _pow2_decimal(m)
     units = F.call_function("div", numerator, _pow2_decimal(m + 1))
     rounded = units.cast("double") / F.lit(float(scale))
-    signed = F.when(x < 0, -rounded).otherwise(rounded)
+    signed = F.signum(x) * rounded
     return (
         F.when(x.isNull(), F.lit(None).cast("double"))
         .when(F.isnan(x), x)
