@@ -38,6 +38,8 @@ from paylake.sources.tables import (
     DEFAULT_NAMESPACE,
     ensure_namespace,
     overwrite_partitions,
+    publish_bucketed,
+    publish_split,
     publish_table,
     table_exists,
 )
@@ -167,15 +169,21 @@ def classify_feed(feed: DataFrame, districts: DataFrame) -> DataFrame:
 
 def bronze_quarantine(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Set aside raw payment rows that fail validation, each with the first
-    reason it fails; passing rows go to the validated bronze table."""
+    reason it fails; passing rows go to the validated bronze table.
+
+    The feed is classified and written once; both tables point at their
+    half of the same write."""
     classified = classify_feed(read_payments(spark, data_dir), read_districts(spark, data_dir))
     ensure_namespace(spark, namespace)
-    publish_table(
+    _, quarantined = publish_split(
         spark,
-        classified.where(F.col("reason").isNull()).select(*PAYMENT_COLUMNS),
+        classified,
+        F.col("reason").isNull(),
         _name(namespace, "bronze_validated"),
+        PAYMENT_COLUMNS,
+        _name(namespace, "bronze_quarantine"),
     )
-    return publish_table(spark, classified.where(F.col("reason").isNotNull()), _name(namespace, "bronze_quarantine"))
+    return quarantined
 
 
 # ---------------------------------------------------------------- incremental
@@ -206,17 +214,24 @@ def daily_incremental_refresh(
 # ---------------------------------------------------------------- upsert merge
 
 
-def merge_latest(spark: SparkSession, batch: DataFrame, name: str) -> DataFrame:
+# Buckets of the latest-version table; size them so one bucket file holds
+# a few hundred megabytes at the expected table size.
+LATEST_BUCKETS = 16
+
+
+def merge_latest(spark: SparkSession, batch: DataFrame, name: str, buckets: int = LATEST_BUCKETS) -> DataFrame:
     """Merge a batch of raw payment versions into the latest-version table.
 
     The table keeps, per txn_id, the newest version seen so far, clean or
     not, so the outcome depends only on the set of versions merged: batch
     order, batch splits and replays change nothing.  The batch is reduced to
-    its newest version per id before the full outer join with the table.
+    its newest version per id before the full outer join.  The table is
+    bucketed by txn_id, so only the batch is shuffled for the join; the
+    stored side is read bucket by bucket and written back the same way.
     """
-    newest = latest_versions(batch.select(*PAYMENT_COLUMNS))
+    newest = latest_versions(batch.select(*PAYMENT_COLUMNS)).select(*PAYMENT_COLUMNS)
     if not table_exists(spark, name):
-        return publish_table(spark, newest.select(*PAYMENT_COLUMNS), name)
+        return publish_bucketed(spark, newest, name, "txn_id", buckets)
     current = spark.table(name).select(*PAYMENT_COLUMNS)
     a, b = current.alias("a"), newest.alias("b")
     joined = a.join(b, F.col("a.txn_id") == F.col("b.txn_id"), "full_outer")
@@ -226,7 +241,7 @@ def merge_latest(spark: SparkSession, batch: DataFrame, name: str) -> DataFrame:
     merged = joined.select(
         *[F.when(take_b, F.col(f"b.{c}")).otherwise(F.col(f"a.{c}")).alias(c) for c in PAYMENT_COLUMNS]
     )
-    return publish_table(spark, merged, name)
+    return publish_bucketed(spark, merged, name, "txn_id", buckets)
 
 
 def silver_from_latest(latest: DataFrame, rules: SilverRules = DEFAULT_RULES) -> DataFrame:

@@ -20,7 +20,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_NAMESPACE = "wallet"
@@ -98,12 +99,33 @@ def check_compatible(old: T.StructType, new: T.StructType) -> list[T.StructField
     return added
 
 
-def publish_table(
-    spark: SparkSession,
-    df: DataFrame,
-    name: str,
-    partition_by: list[str] | None = None,
-) -> DataFrame:
+def new_version_path(spark: SparkSession, name: str) -> str:
+    """A fresh, unused version folder for table ``namespace.table``."""
+    namespace, table = name.split(".", 1)
+    ensure_namespace(spark, namespace)
+    return _join(_location_of(spark, namespace), table, f"v-{uuid.uuid4().hex}")
+
+
+def point_table(spark: SparkSession, name: str, location: str, schema: T.StructType) -> DataFrame:
+    """Make table ``name`` read the committed files at ``location``.
+
+    Creates the table when missing; otherwise adds any new columns (a
+    changed type is rejected) and moves the table to the new location, a
+    metadata-only step.  Returns the table read back.
+    """
+    if table_exists(spark, name):
+        added = check_compatible(spark.table(name).schema, schema)
+        if added:
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+            spark.sql(f"ALTER TABLE {_quote(name)} ADD COLUMNS ({cols})")
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION {_sql_text(location)}")
+    else:
+        spark.sql(f"CREATE TABLE {_quote(name)} ({schema.toDDL()}) USING parquet LOCATION {_sql_text(location)}")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def publish_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Replace the contents of table ``namespace.table`` with ``df``.
 
     The rows are written to a new version folder first; the catalog entry is
@@ -111,36 +133,73 @@ def publish_table(
     table schema; a changed column type is rejected before anything is
     written.  Returns the stored table read back.
     """
-    namespace, table = name.split(".", 1)
-    ensure_namespace(spark, namespace)
-    base = _location_of(spark, namespace)
-    exists = table_exists(spark, name)
-    if exists:
-        added = check_compatible(spark.table(name).schema, df.schema)
-    version = _join(base, table, f"v-{uuid.uuid4().hex}")
-    writer = df.write.mode("errorifexists").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(version)
-    if not exists:
-        if partition_by:
-            # Partition columns are inferred from the folder layout.
-            spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION {_sql_text(version)}")
-            spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
-        else:
-            ddl = df.schema.toDDL()
-            spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING parquet LOCATION {_sql_text(version)}")
-    else:
-        if added:
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
-            spark.sql(f"ALTER TABLE {_quote(name)} ADD COLUMNS ({cols})")
-        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION {_sql_text(version)}")
-        if partition_by:
-            spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+    if table_exists(spark, name):
+        check_compatible(spark.table(name).schema, df.schema)
+    version = new_version_path(spark, name)
+    df.write.mode("errorifexists").format("parquet").save(version)
+    return point_table(spark, name, version, df.schema)
+
+
+def publish_bucketed(spark: SparkSession, df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Publish ``df`` as a table bucketed and sorted by ``key``.
+
+    Joins and aggregations on ``key`` against the table then need no
+    shuffle of the table's side.  The rows are written through a staging
+    catalog entry (bucketed writes go through the catalog) into a fresh
+    version folder; the staging entry is dropped (its files stay) and the
+    table is pointed at the folder, as for ``publish_table``.
+    """
+    if table_exists(spark, name):
+        check_compatible(spark.table(name).schema, df.schema)
+    namespace = name.split(".", 1)[0]
+    version = new_version_path(spark, name)
+    staging = f"{namespace}._staging_{uuid.uuid4().hex}"
+    (
+        df.write.format("parquet")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", version)
+        .mode("errorifexists")
+        .saveAsTable(staging)
+    )
+    spark.sql(f"DROP TABLE {_quote(staging)}")
+    if table_exists(spark, name):
+        return point_table(spark, name, version, df.schema)
+    spark.sql(
+        f"CREATE TABLE {_quote(name)} ({df.schema.toDDL()}) USING parquet "
+        f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION {_sql_text(version)}"
+    )
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
+def publish_split(
+    spark: SparkSession,
+    df: DataFrame,
+    passed: Column,
+    passed_name: str,
+    passed_columns: list[str],
+    failed_name: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Write ``df`` once, split by the boolean ``passed``, and publish the
+    two halves as two tables: rows where it is true (``passed_columns``
+    only) and rows where it is false (all columns).
+
+    One scan and one write serve both tables: the rows land in the two
+    partition folders of one version, and each table points at its folder.
+    """
+    version = new_version_path(spark, failed_name)
+    for flag in ("true", "false"):
+        df.limit(0).write.mode("errorifexists").parquet(f"{version}/_passed={flag}")
+    df.withColumn("_passed", F.coalesce(passed, F.lit(False))).write.mode("append").partitionBy("_passed").parquet(
+        version
+    )
+    passed_schema = T.StructType([df.schema[c] for c in passed_columns])
+    good = point_table(spark, passed_name, f"{version}/_passed=true", passed_schema)
+    bad = point_table(spark, failed_name, f"{version}/_passed=false", df.schema)
+    return good, bad
+
+
 def empty_table(spark: SparkSession, name: str) -> None:
     """Remove every row of a table; a missing table is not an error."""
     if table_exists(spark, name):
