@@ -37,7 +37,8 @@ from paylake.sources.schemas import PAYMENT_COLUMNS, SILVER_COLUMNS
 from paylake.sources.tables import (
     DEFAULT_NAMESPACE,
     ensure_namespace,
-    overwrite_partitions,
+    create_partitioned,
+    overwrite_partition,
     publish_bucketed,
     publish_split,
     publish_table,
@@ -197,17 +198,18 @@ def daily_incremental_refresh(
 ) -> DataFrame:
     """Rebuild one day of the date-partitioned silver table from bronze.
 
-    Only the partition for ``day`` is replaced (dynamic partition
-    overwrite); other days keep their files.  A day that no longer has any
-    silver row has its partition dropped.  Rerunning gives the same rows.
+    A missing table is first built for every day.  After that only the
+    partition for ``day`` is replaced (dynamic partition overwrite); other
+    days keep their files.  A day that no longer has any silver row is
+    left empty.  Rerunning gives the same rows.
     """
     table = _name(namespace, "silver_by_date")
-    bronze = read_payments(spark, data_dir).where(F.col("txn_date") == F.lit(day))
-    day_rows = to_silver(bronze)
-    obs = Observation("day")
-    overwrite_partitions(spark, day_rows.observe(obs, F.count(F.lit(1)).alias("rows")), table, ["txn_date"])
-    if not obs.get.get("rows"):
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (txn_date = '{day.replace(chr(39), '')}')")
+    feed = read_payments(spark, data_dir)
+    if not table_exists(spark, table):
+        create_partitioned(spark, to_silver(feed), table, ["txn_date"])
+    else:
+        day_rows = to_silver(feed.where(F.col("txn_date") == F.lit(day)))
+        overwrite_partition(spark, day_rows, table, "txn_date", day)
     return spark.table(table).where(F.col("txn_date") == F.lit(day)).select(*SILVER_COLUMNS)
 
 

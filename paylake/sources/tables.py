@@ -207,26 +207,36 @@ def empty_table(spark: SparkSession, name: str) -> None:
         publish_table(spark, current.limit(0), name)
 
 
-def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
-    """Replace only the partitions present in ``df`` of a partitioned table.
-
-    Creates the table (partitioned by ``partition_by``) when it is missing.
-    Uses dynamic partition overwrite, so partitions absent from ``df`` keep
-    their files.  Returns the whole table read back.
-    """
+def create_partitioned(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
+    """Create table ``name`` partitioned by ``partition_by`` and fill it with
+    ``df``.  The table must not exist yet."""
     namespace, table = name.split(".", 1)
     ensure_namespace(spark, namespace)
     ordered = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
-    if not table_exists(spark, name):
-        base = _location_of(spark, namespace)
-        location = _join(base, table, "data")
-        cols = ", ".join(
-            f"`{f.name}` {f.dataType.simpleString()}" for f in ordered.schema.fields
-        )
+    location = _join(_location_of(spark, namespace), table, f"p-{uuid.uuid4().hex}")
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered.schema.fields)
+    spark.sql(
+        f"CREATE TABLE {_quote(name)} ({cols}) USING parquet "
+        f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION {_sql_text(location)}"
+    )
+    ordered.write.insertInto(name, overwrite=True)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def overwrite_partition(spark: SparkSession, df: DataFrame, name: str, column: str, value: str) -> DataFrame:
+    """Replace the one partition ``column = value`` of a partitioned table
+    with the rows of ``df`` (which must all carry that value); every other
+    partition keeps its files.  An empty ``df`` empties the partition."""
+    view = f"_rows_{uuid.uuid4().hex}"
+    data_cols = [c for c in spark.table(name).columns if c != column]
+    df.select(*data_cols).createOrReplaceTempView(view)
+    try:
         spark.sql(
-            f"CREATE TABLE {_quote(name)} ({cols}) USING parquet "
-            f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION {_sql_text(location)}"
+            f"INSERT OVERWRITE TABLE {_quote(name)} PARTITION (`{column}` = {_sql_text(value)}) "
+            f"SELECT {', '.join(f'`{c}`' for c in data_cols)} FROM `{view}`"
         )
-    ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+    finally:
+        spark.catalog.dropTempView(view)
     spark.catalog.refreshTable(name)
     return spark.table(name)

@@ -31,7 +31,14 @@ from paylake.plans.inbox import request_effects, surviving, with_outcome
 from paylake.plans.payment_reports import latest_versions
 from paylake.sources.readers import INBOX, PAYMENTS, read_merchants, table_path
 from paylake.sources.schemas import INBOX_SCHEMA, MERCHANT_COLUMNS, PAYMENT_COLUMNS, PAYMENT_SCHEMA
-from paylake.sources.tables import DEFAULT_NAMESPACE, ensure_namespace, publish_table, storage_root, table_exists
+from paylake.sources.tables import (
+    DEFAULT_NAMESPACE,
+    ensure_namespace,
+    publish_bucketed,
+    publish_table,
+    storage_root,
+    table_exists,
+)
 
 # Event-time lateness allowance of the hourly commission stream.
 LATENESS_HOURS = 24
@@ -203,12 +210,18 @@ def streaming_district_counts(
     return spark.table(name)
 
 
-def merge_latest_status(spark: SparkSession, batch: DataFrame, name: str) -> None:
+# Buckets of the stored status table (by txn_id).
+STATUS_BUCKETS = 16
+
+
+def merge_latest_status(spark: SparkSession, batch: DataFrame, name: str, buckets: int = STATUS_BUCKETS) -> None:
     """Upsert each payment's newest (status, amount, ingested_at) by id; an
-    older version never overwrites a newer one, so replays change nothing."""
+    older version never overwrites a newer one, so replays change nothing.
+    The status table is bucketed by txn_id: each micro-batch shuffles only
+    its own rows to meet the stored buckets."""
     newest = latest_versions(batch.select(*PAYMENT_COLUMNS)).select("txn_id", "status", "amount", "ingested_at")
     if not table_exists(spark, name):
-        publish_table(spark, newest, name)
+        publish_bucketed(spark, newest, name, "txn_id", buckets)
         return
     current = spark.table(name)
     a, b = current.alias("a"), newest.alias("b")
@@ -218,7 +231,7 @@ def merge_latest_status(spark: SparkSession, batch: DataFrame, name: str) -> Non
     )
     cols = ["txn_id", "status", "amount", "ingested_at"]
     merged = joined.select(*[F.when(take_b, F.col(f"b.{c}")).otherwise(F.col(f"a.{c}")).alias(c) for c in cols])
-    publish_table(spark, merged, name)
+    publish_bucketed(spark, merged, name, "txn_id", buckets)
 
 
 def streaming_latest_status(
