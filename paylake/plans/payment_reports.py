@@ -36,6 +36,7 @@ from paylake.operators.aggregates import (
     value_at_positions,
 )
 from paylake.operators.cleaning import cleaning_counts, to_silver
+from paylake.operators.joins import bounded_side
 from paylake.plans.sqltext import COMMISSION, PEAK, SILVER, TIER, round_exact
 from paylake.sources.readers import read_districts, read_payments
 from paylake.sources.schemas import PAYMENT_COLUMNS
@@ -730,15 +731,15 @@ def normalize_payments(feed: DataFrame, districts: DataFrame) -> DataFrame:
 
     Status and type are trimmed and lower-cased; the district is trimmed and
     replaced by the dimension's spelling when equal ignoring case; times are
-    padded or cut to HH:mm.  The dimension has a fixed, small size (one row
-    per district) and is broadcast; it is reduced to one spelling per
+    padded or cut to HH:mm.  The dimension has one row per district; it is
+    broadcast after its size is checked, and it is reduced to one spelling per
     lower-cased name first so the join cannot multiply rows.
     """
     canon = districts.groupBy(F.lower(F.col("district")).alias("_key")).agg(
         F.min("district").alias("_canon")
     )
     trimmed = feed.withColumn("_dtrim", F.trim(F.col("district")))
-    joined = trimmed.join(F.broadcast(canon), F.lower(F.col("_dtrim")) == F.col("_key"), "left")
+    joined = trimmed.join(bounded_side(canon), F.lower(F.col("_dtrim")) == F.col("_key"), "left")
     return joined.select(
         "txn_id",
         "txn_date",

@@ -133,3 +133,29 @@ def test_round_half_up_exact_matches_decimal(spark, values):
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
     for row in df.select("x", round_half_up_exact(F.col("x")).alias("r")).collect():
         assert row.r == _expected(row.x) or (row.r == 0 and _expected(row.x) == 0), row.x
+
+
+_row = st.tuples(
+    st.one_of(st.none(), st.integers(-500, 30000).map(lambda c: c / 100)),
+    st.one_of(st.none(), st.sampled_from(["00:00", "09:15", "9:05", "12:00", "14:00", "14:00:00", "18:30", "22:00", "23:59"])),
+    st.one_of(st.none(), st.sampled_from(["p2p", "p2m", "P2M", "p2m ", "withdrawal", "topup"])),
+    st.one_of(st.none(), st.sampled_from(["completed", "Completed", " completed", "rejected", "pending"])),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(_row, min_size=0, max_size=60))
+def test_accounting_laws(spark, rows):
+    feed = _feed(spark, [r + (None,) * 4 for r in rows])
+    audit = cleaning_counts(feed).first()
+    silver = to_silver(feed)
+    kept = silver.count()
+    assert audit.kept_rows + audit.dropped_rows == audit.input_rows == len(rows)
+    assert audit.kept_rows == kept
+    tiers = silver.groupBy("amount_tier").count().collect()
+    assert sum(r["count"] for r in tiers) == kept
+    hours = commission_by_hour_report(silver).collect()
+    paid = silver.where("commission > 0")
+    assert sum(r.txn_count for r in hours) == paid.count()
+    total = paid.agg(F.sum("commission")).first()[0] or 0.0
+    assert abs(sum(r.commission_total for r in hours) - total) < 1e-6
