@@ -780,9 +780,10 @@ SILVER_TRANSACTIONS_NORMALIZED_SQL = (
 def gold_consistency(silver: DataFrame, top: DataFrame, by_hour: DataFrame, tiers: DataFrame, k: int = 5) -> DataFrame:
     """Three checks that gold reports agree with silver, as one small frame.
 
-    Each figure is a one-row aggregate labelled with its check and side;
-    the labelled figures are unioned and folded by check name, so no join
-    is needed.  Distinct districts count NULL as a group of its own.
+    The silver figures come from one aggregation; each gold figure is a
+    one-row aggregate of its report.  The labelled figures are unioned and
+    folded by check name, so no join is needed.  Distinct districts count
+    NULL as a group of its own.
     """
 
     def figure(df: DataFrame, check: str, side: str, value) -> DataFrame:
@@ -791,17 +792,26 @@ def gold_consistency(silver: DataFrame, top: DataFrame, by_hour: DataFrame, tier
         )
 
     null_group = F.max(F.when(F.col("district").isNull(), 1).otherwise(0))
+    expected = silver.agg(
+        F.count(F.lit(1)).cast("bigint").alias("tier_rows"),
+        F.count_if(F.col("commission") > 0).cast("bigint").alias("commission_rows"),
+        F.least(F.lit(k), F.coalesce(F.count_distinct("district") + null_group, F.lit(0)))
+        .cast("bigint")
+        .alias("top_district_rows"),
+    ).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("check_name"), F.lit("expected").alias("side"), F.col(c).alias("value"))
+                    for c in ("tier_rows", "commission_rows", "top_district_rows")
+                ]
+            )
+        )
+    )
     figures = [
-        figure(silver, "tier_rows", "expected", F.count(F.lit(1))),
+        expected,
         figure(tiers, "tier_rows", "actual", F.coalesce(F.sum("txn_count"), F.lit(0))),
-        figure(silver, "commission_rows", "expected", F.count_if(F.col("commission") > 0)),
         figure(by_hour, "commission_rows", "actual", F.coalesce(F.sum("txn_count"), F.lit(0))),
-        figure(
-            silver,
-            "top_district_rows",
-            "expected",
-            F.least(F.lit(k), F.coalesce(F.count_distinct("district") + null_group, F.lit(0))),
-        ),
         figure(top, "top_district_rows", "actual", F.count(F.lit(1))),
     ]
     unioned = figures[0]

@@ -35,15 +35,23 @@ def storage_root(spark: SparkSession) -> str:
     registered as the checkpoint folder; on a cluster that is an error, since a
     machine-local folder would not be visible to executors.
     """
-    conf = spark.sparkContext.getConf()
-    root = spark.sparkContext.getCheckpointDir() or conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if root:
         return root
-    if not spark.sparkContext.master.startswith("local"):
+    if not spark.conf.get("spark.master", "").startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
     root = tempfile.mkdtemp(prefix="paylake-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    if context is not None:
+        context.setCheckpointDir(root)
+        return context.getCheckpointDir() or root
+    spark.conf.set("spark.checkpoint.dir", root)
+    return root
 
 
 def _join(root: str, *parts: str) -> str:
