@@ -10,6 +10,8 @@ arithmetic only, so it stays inside whole-stage code generation:
     units = floor(|x| * 10^p + 1/2) = (2 * 10^p * N + 2^m) div 2^(m + 1)
 
 Both operands of the integer division are exact DECIMAL(38, 0) values.
+That decimal path is only taken for values within a few ulps of a rounding
+tie; all other values are decided exactly in plain double arithmetic.
 """
 
 from __future__ import annotations
@@ -41,14 +43,24 @@ def round_half_up_exact(x: Column, places: int = 2) -> Column:
         raise ValueError("places must be between 0 and 8")
     scale = 10**places
     y = F.abs(x)
-    # floor(log2(y)) is off by at most one either way in floating point, so
-    # e <= true exponent and N = y * 2^m is an exact integer below 2^55.
+    # Fast path: t = y * 10^p carries a relative error below 2^-53, and
+    # t - floor(t) is exact, so the rounding direction is certain unless the
+    # fraction lies within a few ulps of one half.
+    t = y * float(scale)
+    whole = F.floor(t)
+    frac = t - whole
+    near_tie = F.abs(frac - 0.5) <= F.greatest(t, F.lit(1.0)) * float(2.0**-50)
+    fast_units = whole + F.when(frac > 0.5, F.lit(1)).otherwise(F.lit(0))
+    # Exact path for near ties.  floor(log2(y)) is off by at most one either
+    # way in floating point, so e <= true exponent and N = y * 2^m is an
+    # exact integer below 2^55.
     e = (F.floor(F.log2(y)) - 1).cast("int")
     m = F.lit(52) - e
     n = (y * F.pow(F.lit(2.0), m)).cast("bigint").cast(_DEC)
     numerator = n * F.lit(2 * scale).cast(_DEC) + _pow2_decimal(m)
-    units = F.call_function("div", numerator, _pow2_decimal(m + 1))
-    rounded = units.cast("double") / F.lit(float(scale))
+    exact_units = F.call_function("div", numerator, _pow2_decimal(m + 1))
+    units = F.when(near_tie, exact_units.cast("double")).otherwise(fast_units.cast("double"))
+    rounded = units / F.lit(float(scale))
     signed = F.signum(x) * rounded
     return (
         F.when(x.isNull(), F.lit(None).cast("double"))
