@@ -159,3 +159,15 @@ def test_accounting_laws(spark, rows):
     assert sum(r.txn_count for r in hours) == paid.count()
     total = paid.agg(F.sum("commission")).first()[0] or 0.0
     assert abs(sum(r.commission_total for r in hours) - total) < 1e-6
+
+
+def test_round_half_up_exact_near_ties(spark):
+    import math
+
+    values = []
+    for c in range(0, 3000, 7):
+        tie = (c + 0.5) / 100
+        values += [tie, math.nextafter(tie, 0.0), math.nextafter(tie, 1e9), -tie, c * 15 / 10000]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for row in df.select("x", round_half_up_exact(F.col("x")).alias("r")).collect():
+        assert row.r == _expected(row.x) or (row.r == 0 and _expected(row.x) == 0), row.x
