@@ -199,7 +199,7 @@ def daily_incremental_refresh(
     """Rebuild one day of the date-partitioned silver table from bronze.
 
     A missing table is first built for every day.  After that only the
-    partition for ``day`` is replaced (a static partition overwrite); other
+    partition for ``day`` is replaced (new folder, partition re-pointed); other
     days keep their files.  A day that no longer has any silver row is
     left empty.  Rerunning gives the same rows.
     """

@@ -234,17 +234,19 @@ def create_partitioned(spark: SparkSession, df: DataFrame, name: str, partition_
 
 def overwrite_partition(spark: SparkSession, df: DataFrame, name: str, column: str, value: str) -> DataFrame:
     """Replace the one partition ``column = value`` of a partitioned table
-    with the rows of ``df`` (which must all carry that value); every other
-    partition keeps its files.  An empty ``df`` empties the partition."""
-    view = f"_rows_{uuid.uuid4().hex}"
+    with the rows of ``df`` (which must all carry that value).
+
+    The rows go to a fresh folder; the partition is then added or re-pointed
+    to it, a metadata-only step, so readers see either the old or the new
+    day and every other partition keeps its files.  An empty ``df`` leaves
+    the partition empty.
+    """
+    namespace, table = name.split(".", 1)
     data_cols = [c for c in spark.table(name).columns if c != column]
-    df.select(*data_cols).createOrReplaceTempView(view)
-    try:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {_quote(name)} PARTITION (`{column}` = {_sql_text(value)}) "
-            f"SELECT {', '.join(f'`{c}`' for c in data_cols)} FROM `{view}`"
-        )
-    finally:
-        spark.catalog.dropTempView(view)
+    folder = _join(_location_of(spark, namespace), table, f"v-{uuid.uuid4().hex}", f"{column}={value}")
+    df.select(*data_cols).write.mode("errorifexists").parquet(folder)
+    spec = f"PARTITION (`{column}` = {_sql_text(value)})"
+    spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS {spec} LOCATION {_sql_text(folder)}")
+    spark.sql(f"ALTER TABLE {_quote(name)} {spec} SET LOCATION {_sql_text(folder)}")
     spark.catalog.refreshTable(name)
     return spark.table(name)
