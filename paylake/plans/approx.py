@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from paylake.plans.payment_reports import silver_frame
 
-# Relative standard deviation of the distinct-count sketch; errors beyond
-# five percent are then several standard deviations out.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch (2^16 registers,
+# about 50 KB per group): small groups stay nearly exact and errors beyond
+# five percent are many standard deviations out.
+DISTINCT_RSD = 0.005
 # Quantile summary accuracy: rank error at most 1/QUANTILE_ACCURACY of n.
 QUANTILE_ACCURACY = 10_000
 
