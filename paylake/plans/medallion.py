@@ -276,7 +276,7 @@ def silver_upsert_merge(
     return publish_table(spark, silver, _name(namespace, "silver_merged"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 _SILVER_CTE = f"WITH silver AS ({_silver_sql.SILVER}) "
 BRONZE_INGEST_SQL = "SELECT * FROM payment_txns"

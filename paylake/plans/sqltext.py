@@ -1,6 +1,6 @@
-"""Shared DuckDB SQL fragments for the reference SQL of each query.
+"""Shared DuckDB SQL fragments for the expected-result SQL of each query.
 
-The reference SQL states what a query returns in plain SQL over the raw
+The expected-result SQL states what a query returns in plain SQL over the raw
 tables; tests run it in DuckDB and compare with the Spark result.  These
 fragments spell out the shared rules once: the silver rows and derived
 columns, and rounding half up on the exact binary value of a double.

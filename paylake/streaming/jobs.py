@@ -312,7 +312,7 @@ def streaming_inbox_apply(
     return spark.table(name).select(*MERCHANT_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 STREAMING_BRONZE_INGEST_SQL = "SELECT * FROM payment_txns"
 STREAMING_SILVER_SQL = f"WITH silver AS ({sqltext.SILVER}) SELECT * FROM silver"

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL beside it must return the same rows.
+"""Every query that has expected-result SQL beside it must return the same rows.
 
 The SQL runs in DuckDB over the raw tables; the query runs in Spark.  Rows
 are compared as multisets (floats to 1e-9 relative), on the smallest scale
@@ -38,7 +38,7 @@ def _pairs():
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("mod_name,attr", _pairs())
-def test_query_matches_reference_sql(spark, scale, mod_name, attr):
+def test_query_matches_its_sql(spark, scale, mod_name, attr):
     mod = importlib.import_module(mod_name)
     fn = getattr(mod, attr[: -len("_SQL")].lower())
     path = data_dir(scale)
