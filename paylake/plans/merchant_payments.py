@@ -192,3 +192,26 @@ MERCHANT_ACTUAL_VS_DECLARED_SQL = (
     f"{round_exact('sum(p.amount)')} AS actual_amount, d.monthly_amount AS declared_amount "
     "FROM p2m p JOIN docs d ON p.payee_tax_id = d.tax_id GROUP BY 1, 2, 4)"
 )
+
+
+def merchant_commission_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commission charged to each documented payee per payment day, the
+    daily line of a merchant statement.  Payments are reduced to
+    (payee, day) before meeting the documents."""
+    per = _per_payee(spark, data_dir, F.col("txn_date"))
+    docs = payee_documents(read_merchants(spark, data_dir), "name")
+    return per.join(docs, "tax_id").select(
+        "tax_id",
+        "name",
+        "txn_date",
+        "txn_count",
+        round_half_up_exact(F.col("_amount"), 2).alias("total_amount"),
+        round_half_up_exact(F.col("_commission"), 2).alias("commission_total"),
+    )
+
+
+MERCHANT_COMMISSION_DAILY_SQL = (
+    _CTES + "SELECT p.payee_tax_id AS tax_id, d.name, p.txn_date, count(*) AS txn_count, "
+    f"{round_exact('sum(p.amount)')} AS total_amount, {round_exact('sum(p.commission)')} AS commission_total "
+    "FROM p2m p JOIN docs d ON p.payee_tax_id = d.tax_id GROUP BY 1, 2, 3"
+)

@@ -848,3 +848,28 @@ DISTRICT_VOLUME_SERIES_SQL = (
     "SELECT district, total_amount, 'S/' || format('{:,.0f}', total_amount) AS amount_label "
     f"FROM ({TOP_DISTRICTS_SQL})"
 )
+
+
+def peak_commission_share_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district: commission earned, the part earned in peak hours, and
+    that part's share (NULL when the district earned no commission)."""
+    peak = F.col("is_peak_hour")
+    per = (
+        silver_frame(spark, data_dir)
+        .groupBy("district")
+        .agg(
+            money_sum("commission").alias("commission_total"),
+            F.coalesce(money_sum(F.when(peak, F.col("commission"))), F.lit(0.0)).alias("peak_commission"),
+        )
+    )
+    share = F.when(F.col("commission_total") > 0, F.col("peak_commission") / F.col("commission_total"))
+    return per.withColumn("peak_share", share)
+
+
+PEAK_COMMISSION_SHARE_BY_DISTRICT_SQL = (
+    _WITH_SILVER + "SELECT district, commission_total, peak_commission, "
+    "CASE WHEN commission_total > 0 THEN peak_commission / commission_total END AS peak_share FROM ("
+    f"SELECT district, {round_exact('sum(commission)')} AS commission_total, "
+    f"COALESCE({round_exact('sum(commission) FILTER (WHERE is_peak_hour)')}, 0.0) AS peak_commission "
+    "FROM silver GROUP BY district)"
+)
