@@ -23,6 +23,7 @@ from paylake.sources.readers import read_inbox, read_merchants
 from paylake.sources.schemas import MERCHANT_BODY_SCHEMA, MERCHANT_COLUMNS, MERCHANT_SCHEMA
 from paylake.sources.tables import (
     DEFAULT_NAMESPACE,
+    cluster_by_partition,
     empty_table,
     ensure_namespace,
     publish_table,
@@ -214,7 +215,7 @@ def merchant_snapshot_export(
     docs = read_merchants(spark, data_dir)
     root = export_root or f"{storage_root(spark).rstrip('/')}/exports"
     folder = f"{root.rstrip('/')}/merchant_snapshot/v-{uuid.uuid4().hex}"
-    docs.write.mode("errorifexists").partitionBy("merchant_type").parquet(folder)
+    cluster_by_partition(docs, ["merchant_type"]).write.mode("errorifexists").partitionBy("merchant_type").parquet(folder)
     ensure_namespace(spark, namespace)
     table = f"{namespace}.merchant_snapshot"
     spark.sql(f"DROP TABLE IF EXISTS {table}")

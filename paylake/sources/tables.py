@@ -215,6 +215,21 @@ def empty_table(spark: SparkSession, name: str) -> None:
         publish_table(spark, current.limit(0), name)
 
 
+# Files written per partition value by partitioned writes.
+FILES_PER_PARTITION = 4
+
+
+def cluster_by_partition(df: DataFrame, partition_by: list[str], files: int = FILES_PER_PARTITION) -> DataFrame:
+    """Shuffle rows so each task holds one slice of one partition value.
+
+    Without it every task writes one file per partition value it happens to
+    hold (tasks x values small files).  Each value is split into ``files``
+    hash slices, so a busy value still spreads over several tasks.
+    """
+    slice_ = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files))
+    return df.repartition(*[F.col(c) for c in partition_by], slice_)
+
+
 def create_partitioned(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
     """Create table ``name`` partitioned by ``partition_by`` and fill it with
     ``df``.  The table must not exist yet."""
@@ -227,7 +242,7 @@ def create_partitioned(spark: SparkSession, df: DataFrame, name: str, partition_
         f"CREATE TABLE {_quote(name)} ({cols}) USING parquet "
         f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION {_sql_text(location)}"
     )
-    ordered.write.insertInto(name, overwrite=True)
+    cluster_by_partition(ordered, partition_by).write.insertInto(name, overwrite=True)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
