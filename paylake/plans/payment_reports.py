@@ -661,10 +661,12 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row accounting for every feed row: exact copies, distinct rows,
     payment ids, and ids with several distinct versions.
 
-    Distinct rows are found by an aggregation on all eleven columns; the
-    per-id version counts then aggregate those distinct rows by id.
+    Rows are hash-partitioned once by txn_id; that partitioning already
+    satisfies both the grouping on all eleven columns (distinct rows) and
+    the grouping by id (versions), so the feed is shuffled once.  An id has
+    only a few versions and copies, so the key cannot be hot.
     """
-    feed = read_payments(spark, data_dir)
+    feed = read_payments(spark, data_dir).repartition("txn_id")
     distinct_rows = feed.groupBy(*PAYMENT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = distinct_rows.groupBy("txn_id").agg(
         F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows")
