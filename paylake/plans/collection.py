@@ -18,7 +18,13 @@ from pyspark.sql import types as T
 from paylake.functions.documents import fits_type, is_json_object, read_fields, variant_type_to_spark
 from paylake.operators.documents import append_documents, conform, delete_matching, replace_by_key, with_new_ids
 from paylake.plans.inbox import with_outcome
-from paylake.plans.merchants import by_type_of, count_documents, high_value_delivery_of, premium_merchants_of, type_report_of
+from paylake.plans.merchants import (
+    by_type_of,
+    count_documents,
+    high_value_delivery_of,
+    premium_merchants_of,
+    type_report_of,
+)
 from paylake.sources.readers import read_inbox, read_merchants
 from paylake.sources.schemas import MERCHANT_BODY_SCHEMA, MERCHANT_COLUMNS, MERCHANT_SCHEMA
 from paylake.sources.tables import (
@@ -215,7 +221,8 @@ def merchant_snapshot_export(
     docs = read_merchants(spark, data_dir)
     root = export_root or f"{storage_root(spark).rstrip('/')}/exports"
     folder = f"{root.rstrip('/')}/merchant_snapshot/v-{uuid.uuid4().hex}"
-    cluster_by_partition(docs, ["merchant_type"]).write.mode("errorifexists").partitionBy("merchant_type").parquet(folder)
+    clustered = cluster_by_partition(docs, ["merchant_type"])
+    clustered.write.mode("errorifexists").partitionBy("merchant_type").parquet(folder)
     ensure_namespace(spark, namespace)
     table = f"{namespace}.merchant_snapshot"
     spark.sql(f"DROP TABLE IF EXISTS {table}")
@@ -258,7 +265,9 @@ def append_with_new_fields(spark: SparkSession, name: str, payloads: DataFrame)
     return insert_documents(spark, name, docs)
 
 
-def append_document_schema_evolution(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+def append_document_schema_evolution(
+    spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
     """Append the inbox's insert and replace payloads to the collection
     (starting as the merchant documents), adding columns for unseen fields
     and rejecting payloads whose values conflict with a stored type."""

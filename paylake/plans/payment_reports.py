@@ -649,10 +649,12 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_hours: int = 48
 
 
 LATE_ARRIVAL_REPORT_SQL = (
-    "WITH v AS (SELECT txn_date, epoch_us(ingested_at) - epoch_us(CAST(try_strptime(txn_date, '%Y-%m-%d') AS TIMESTAMP)) AS dl "
+    "WITH v AS (SELECT txn_date, "
+    "epoch_us(ingested_at) - epoch_us(CAST(try_strptime(txn_date, '%Y-%m-%d') AS TIMESTAMP)) AS dl "
     "FROM payment_txns WHERE regexp_full_match(txn_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
     "AND try_strptime(txn_date, '%Y-%m-%d') IS NOT NULL) "
-    "SELECT txn_date, count(*) AS row_count, count(*) FILTER (WHERE dl > CAST(48 AS BIGINT) * 3600 * 1000000) AS late_rows, "
+    "SELECT txn_date, count(*) AS row_count, "
+    "count(*) FILTER (WHERE dl > CAST(48 AS BIGINT) * 3600 * 1000000) AS late_rows, "
     "CAST(max(floor(dl / 86400000000.0)) AS BIGINT) AS max_delay_days FROM v GROUP BY txn_date"
 )
 
@@ -767,7 +769,8 @@ SILVER_TRANSACTIONS_NORMALIZED_SQL = (
     "WITH canon AS (SELECT lower(district) AS k, min(district) AS c FROM district_ref GROUP BY 1), "
     "n AS (SELECT p.txn_id, p.txn_date, "
     "CASE WHEN regexp_full_match(p.txn_time, '[0-9]:[0-5][0-9]') THEN '0' || p.txn_time "
-    "WHEN regexp_full_match(p.txn_time, '([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?') THEN substring(p.txn_time, 1, 5) END AS txn_time, "
+    "WHEN regexp_full_match(p.txn_time, '([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?') "
+    "THEN substring(p.txn_time, 1, 5) END AS txn_time, "
     "p.amount, lower(trim(p.txn_type)) AS txn_type, coalesce(canon.c, trim(p.district)) AS district, "
     "lower(trim(p.status)) AS status, p.payer_id, p.is_merchant, p.payee_tax_id, p.ingested_at "
     "FROM payment_txns p LEFT JOIN canon ON lower(trim(p.district)) = canon.k) "
@@ -824,7 +827,10 @@ def gold_consistency(silver: DataFrame, top: DataFrame, by_hour: DataFrame, tier
         F.max(F.when(F.col("side") == "actual", F.col("value"))).alias("actual"),
     )
     return folded.select(
-        "check_name", "expected", "actual", F.coalesce(F.col("expected") == F.col("actual"), F.lit(False)).alias("passed")
+        "check_name",
+        "expected",
+        "actual",
+        F.coalesce(F.col("expected") == F.col("actual"), F.lit(False)).alias("passed"),
     )
 
 
