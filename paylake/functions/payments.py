@@ -112,8 +112,8 @@ def event_time_utc(txn_date: Column, txn_time: Column) -> Column:
     not shift it."""
     seconds = (
         date_epoch_day(txn_date).cast("bigint") * 86400
-        + F.substring(txn_time, 1, 2).cast("int") * 3600
-        + F.substring(txn_time, 4, 2).cast("int") * 60
+        + F.substring(txn_time, 1, 2).try_cast("int") * 3600
+        + F.substring(txn_time, 4, 2).try_cast("int") * 60
     )
     return F.when(valid_time(txn_time) & valid_date(txn_date), F.timestamp_seconds(seconds))
 

@@ -447,7 +447,7 @@ def rolling_7day_commission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROLLING_7DAY_COMMISSION_SQL = (
-    _WITH_SILVER + ", daily AS (SELECT txn_date, CAST(txn_date AS DATE) AS d, sum(commission) AS c "
+    _WITH_SILVER + ", daily AS (SELECT txn_date, TRY_CAST(txn_date AS DATE) AS d, sum(commission) AS c "
     "FROM silver GROUP BY txn_date) "
     f"SELECT a.txn_date, {round_exact('a.c')} AS day_commission, "
     f"{round_exact('(SELECT sum(b.c) FROM daily b WHERE b.d BETWEEN a.d - 6 AND a.d)')} AS rolling_7day "
@@ -490,7 +490,7 @@ MONTHLY_ACTIVE_PAYERS_SQL = (
 
 
 def _month_index(month: str):
-    return F.substring(F.col(month), 1, 4).cast("int") * 12 + F.substring(F.col(month), 6, 2).cast("int")
+    return F.substring(F.col(month), 1, 4).try_cast("int") * 12 + F.substring(F.col(month), 6, 2).try_cast("int")
 
 
 def monthly_district_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -518,7 +518,7 @@ def monthly_district_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 MONTHLY_DISTRICT_TREND_SQL = (
     _WITH_SILVER + ", m AS (SELECT district, substring(txn_date, 1, 7) AS month, "
     f"{round_exact('sum(amount)')} AS total_amount, "
-    "CAST(substring(txn_date, 1, 4) AS INTEGER) * 12 + CAST(substring(txn_date, 6, 2) AS INTEGER) AS mi "
+    "TRY_CAST(substring(txn_date, 1, 4) AS INTEGER) * 12 + TRY_CAST(substring(txn_date, 6, 2) AS INTEGER) AS mi "
     "FROM silver GROUP BY 1, 2, 4) "
     "SELECT a.district, a.month, a.total_amount, b.total_amount AS prev_amount, "
     "CASE WHEN b.total_amount <> 0 THEN a.total_amount / b.total_amount - 1 END AS change "
@@ -609,7 +609,7 @@ def payer_inactivity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAYER_INACTIVITY_GAPS_SQL = (
-    _WITH_SILVER + ", d AS (SELECT DISTINCT payer_id, CAST(txn_date AS DATE) AS d FROM silver), "
+    _WITH_SILVER + ", d AS (SELECT DISTINCT payer_id, TRY_CAST(txn_date AS DATE) AS d FROM silver), "
     "g AS (SELECT payer_id, d, d - lag(d) OVER (PARTITION BY payer_id ORDER BY d) AS gap FROM d) "
     "SELECT payer_id, count(*) AS active_days, CAST(max(gap) AS INTEGER) AS max_gap_days "
     "FROM g GROUP BY payer_id HAVING count(*) >= 2"
