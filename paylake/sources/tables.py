@@ -20,7 +20,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -265,3 +265,33 @@ def overwrite_partition(spark: SparkSession, df: DataFrame, name: str, column: s
     spark.sql(f"ALTER TABLE {_quote(name)} {spec} SET LOCATION {_sql_text(folder)}")
     spark.catalog.refreshTable(name)
     return spark.table(name)
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, name: str, column: str, values: set) -> DataFrame:
+    """Replace the partitions ``column IN values`` of a partitioned table with
+    the rows of ``df`` (whose ``column`` values must lie in ``values``).
+
+    The rows are written once, partitioned, into a fresh folder; each listed
+    partition is then re-pointed to its new folder (metadata only), or
+    dropped from the catalog when no row of ``df`` falls in it.  Other
+    partitions keep their files, and no file is deleted.
+    """
+    if not values:
+        return spark.table(name)
+    namespace, table = name.split(".", 1)
+    data_cols = [c for c in spark.table(name).columns if c != column]
+    folder = _join(_location_of(spark, namespace), table, f"v-{uuid.uuid4().hex}")
+    written = Observation(f"partitions_{uuid.uuid4().hex}")
+    rows = df.select(*data_cols, column).observe(written, F.collect_set(F.col(column)).alias("values"))
+    cluster_by_partition(rows, [column]).write.mode("errorifexists").partitionBy(column).parquet(folder)
+    present = set(written.get.get("values") or [])
+    for value in sorted(values, key=str):
+        spec = f"PARTITION (`{column}` = {_sql_text(str(value))})"
+        if value in present:
+            location = _sql_text(_join(folder, f"{column}={value}"))
+            spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS {spec} LOCATION {location}")
+            spark.sql(f"ALTER TABLE {_quote(name)} {spec} SET LOCATION {location}")
+        else:
+            spark.sql(f"ALTER TABLE {_quote(name)} DROP IF EXISTS {spec}")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)

@@ -33,9 +33,11 @@ from paylake.sources.readers import INBOX, PAYMENTS, read_merchants, table_path
 from paylake.sources.schemas import INBOX_SCHEMA, MERCHANT_COLUMNS, PAYMENT_COLUMNS, PAYMENT_SCHEMA
 from paylake.sources.tables import (
     DEFAULT_NAMESPACE,
+    create_partitioned,
     ensure_namespace,
     publish_bucketed,
     publish_table,
+    replace_partitions,
     storage_root,
     table_exists,
 )
@@ -257,13 +259,27 @@ def streaming_latest_status(
 # ---------------------------------------------------------------- merchant inbox
 
 
-def apply_inbox_batch(spark: SparkSession, batch: DataFrame, collection: str, kills: str, quarantine: str) -> None:
+# Name buckets of the streamed collection: deletes and replaces match on the
+# name, so a micro-batch rewrites only the buckets of the names it touches.
+NAME_BUCKETS = 64
+
+
+def name_bucket(name, buckets: int = NAME_BUCKETS):
+    """The collection partition of a document name (NULL names included)."""
+    return F.pmod(F.xxhash64(name), F.lit(buckets)).cast("int")
+
+
+def apply_inbox_batch(
+    spark: SparkSession, batch: DataFrame, collection: str, kills: str, quarantine: str, buckets: int = NAME_BUCKETS
+) -> None:
     """Apply one micro-batch of change requests to the stored collection.
 
-    Kept state: the collection with each document's insertion key, and the
-    last delete key per name.  A document survives when no known delete of
-    its name comes after its insertion, so requests may arrive in any order
-    and a replayed batch (same deterministic ids, same keys) changes nothing.
+    Kept state: the collection (partitioned by name bucket, each document
+    with its insertion key) and the last delete key per name.  A document
+    survives when no known delete of its name comes after its insertion, so
+    requests may arrive in any order, and a replayed batch (same
+    deterministic ids, same keys) changes nothing.  Only the name buckets
+    that the batch deletes from or inserts into are read and rewritten.
     """
     checked = with_outcome(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -274,9 +290,17 @@ def apply_inbox_batch(spark: SparkSession, batch: DataFrame, collection: str, ki
             spark.table(kills).unionByName(new_kills).groupBy("_name").agg(F.max("_kill").alias("_kill"))
         )
         kills_now = publish_table(spark, merged_kills, kills)
-        current = spark.table(collection)
+        inserts = inserts.withColumn("_bucket", name_bucket(F.col("name"), buckets))
+        touched_df = new_kills.select(name_bucket(F.col("_name"), buckets).alias("_bucket")).unionByName(
+            inserts.select("_bucket")
+        )
+        touched = {r[0] for r in touched_df.distinct().collect()}
+        if not touched:
+            return
+        current = spark.table(collection).where(F.col("_bucket").isin(*touched))
         fresh = inserts.join(current.select("_id"), "_id", "left_anti")
-        publish_table(spark, surviving(current.unionByName(fresh), kills_now), collection)
+        kept = surviving(current.unionByName(fresh), kills_now)
+        replace_partitions(spark, kept, collection, "_bucket", touched)
     finally:
         checked.unpersist()
 
@@ -297,11 +321,13 @@ def streaming_inbox_apply(
     ensure_namespace(spark, ns)
     kills, quarantine = f"{name}_kills", f"{name}_quarantine"
     if not table_exists(spark, name):
-        docs = read_merchants(spark, data_dir).select(*MERCHANT_COLUMNS)
-        empty_key = request_effects(with_outcome(spark.createDataFrame([], INBOX_SCHEMA)))
-        key_type = empty_key[1].schema["_ins"].dataType
-        publish_table(spark, docs.withColumn("_ins", F.lit(None).cast(key_type)), name)
-        publish_table(spark, empty_key[0], kills)
+        empty_kills, empty_inserts = request_effects(with_outcome(spark.createDataFrame([], INBOX_SCHEMA)))
+        key_type = empty_inserts.schema["_ins"].dataType
+        docs = read_merchants(spark, data_dir).select(
+            *MERCHANT_COLUMNS, F.lit(None).cast(key_type).alias("_ins"), name_bucket(F.col("name")).alias("_bucket")
+        )
+        create_partitioned(spark, docs, name, ["_bucket"])
+        publish_table(spark, empty_kills, kills)
     inbox = stream_table(spark, data_dir, INBOX, INBOX_SCHEMA, max_files_per_trigger)
     _run(
         inbox.writeStream.foreachBatch(
