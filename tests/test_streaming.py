@@ -98,3 +98,33 @@ def test_inbox_stream_matches_batch_apply_in_any_order(spark, scratch_dir):
     assert_same_rows(spark_rows(streamed), spark_rows(batch))
     rerun = S.streaming_inbox_apply(spark, scratch_dir, target=target, checkpoint=ckpt)
     assert rerun.count() == streamed.count()
+
+
+def test_inbox_batch_rewrites_only_touched_buckets(spark, scratch_dir):
+    import datetime as dt
+
+    from paylake.sources.schemas import INBOX_SCHEMA
+
+    docs = read_merchants(spark, data_dir("sf0.001"))
+    docs.write.parquet(os.path.join(scratch_dir, "merchant_docs.parquet"))
+    read_inbox(spark, data_dir("sf0.001")).where("batch_no = 1").write.parquet(
+        os.path.join(scratch_dir, "merchant_inbox.parquet")
+    )
+    target = f"streamtest.buckets_{uuid.uuid4().hex[:6]}"
+    S.streaming_inbox_apply(spark, scratch_dir, target=target, checkpoint=os.path.join(scratch_dir, "ck"))
+    victim = spark.table(target).where("name IS NOT NULL").orderBy("_id").first()
+    bucket = spark.table(target).where(F.col("_id") == victim._id).first()._bucket
+    before = {
+        r._bucket: set(spark.table(target).where(F.col("_bucket") == r._bucket).inputFiles())
+        for r in spark.table(target).select("_bucket").distinct().collect()
+    }
+    # A made-up delete request for one stored name.
+    request = spark.createDataFrame(
+        [(10_000_000, 99, dt.datetime(2025, 6, 30), "delete", victim.name, None)], INBOX_SCHEMA
+    )
+    S.apply_inbox_batch(spark, request, target, f"{target}_kills", f"{target}_quarantine")
+    after = spark.table(target)
+    assert after.where(F.col("name") == victim.name).count() == 0
+    for b, files in before.items():
+        if b != bucket:
+            assert set(after.where(F.col("_bucket") == b).inputFiles()) == files
