@@ -1,8 +1,11 @@
 """Approximate statistics over clean payments.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna summaries for
-quantiles) merge map-side, so each group costs a fixed-size buffer however
-many payments or payers it has.  Heavy payers are found exactly: per-payer
+Sketches (HLL sketches for distinct counts, Greenwald-Khanna summaries for
+quantiles) merge map-side, so each group costs a bounded buffer however
+many payments or payers it has.  The HLL sketch keeps small groups in an
+exact list or set of hashed coupons and switches to registers only when a
+group grows, so tiny groups are counted exactly and large ones within about
+one percent.  Heavy payers are found exactly: per-payer
 counts are one partial-aggregated shuffle, and the threshold is a scalar
 subquery, so no group is ever collected.
 """
@@ -14,14 +17,18 @@ from pyspark.sql import functions as F
 
 from paylake.plans.payment_reports import silver_frame
 
-# Relative standard deviation of the distinct-count sketch (2^16 registers,
-# about 50 KB per group): small groups stay nearly exact and errors beyond
-# five percent are many standard deviations out.
-DISTINCT_RSD = 0.005
+# log2 of the HLL sketch's register count: relative standard error about
+# 1.04 / sqrt(2^14) = 0.8%, so five percent is six standard errors out.
+HLL_LG_K = 14
 # Quantile summary accuracy: rank error at most 1/QUANTILE_ACCURACY of n.
 QUANTILE_ACCURACY = 10_000
 
 
+def approx_distinct(col: str):
+    """Estimated number of distinct values of ``col`` in the group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K))
+
+
 def approx_distinct_payers_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact clean payment count and approximate distinct payers per district."""
     return (
@@ -29,7 +36,7 @@ def approx_distinct_payers_by_district(spark: SparkSession, data_dir: str) -> Da
         .groupBy("district")
         .agg(
             F.count(F.lit(1)).alias("txn_count"),
-            F.approx_count_distinct("payer_id", DISTINCT_RSD).alias("approx_payers"),
+            approx_distinct("payer_id").alias("approx_payers"),
         )
     )
 
@@ -41,7 +48,7 @@ def approx_daily_distinct_payers(spark: SparkSession, data_dir: str) -> DataFram
         .groupBy("txn_date")
         .agg(
             F.count(F.lit(1)).alias("txn_count"),
-            F.approx_count_distinct("payer_id", DISTINCT_RSD).alias("approx_payers"),
+            approx_distinct("payer_id").alias("approx_payers"),
         )
     )
 
