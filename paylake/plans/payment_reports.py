@@ -704,17 +704,13 @@ TXN_EXACT_DEDUP_SQL = "SELECT DISTINCT * FROM payment_txns"
 def latest_versions(feed: DataFrame) -> DataFrame:
     """The newest version of each payment by publication time.
 
-    ``max_by`` on a struct keeps one row per id in an aggregation buffer of
-    fixed size, so even an id with many versions costs nothing extra, and
-    partial aggregation runs before the shuffle.  Rows sharing id and
-    publication time are identical, so there is no tie to break.
+    A ``row_number`` over (txn_id, newest first) filtered to 1 is planned as
+    a partial group limit before the shuffle and a final one after it, so
+    each task forwards one row per id.  Rows sharing id and publication time
+    are identical, so whichever of them is kept gives the same result.
     """
-    others = [c for c in feed.columns if c != "txn_id"]
-    return (
-        feed.groupBy("txn_id")
-        .agg(F.max_by(F.struct(*others), F.col("ingested_at")).alias("_v"))
-        .select("txn_id", *[F.col(f"_v.{c}").alias(c) for c in others])
-    )
+    w = Window.partitionBy("txn_id").orderBy(F.desc("ingested_at"))
+    return feed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def latest_txn_version(spark: SparkSession, data_dir: str) -> DataFrame:
