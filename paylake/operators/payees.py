@@ -13,20 +13,25 @@ broadcast at run time from measured sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.functions.payments import DEFAULT_RULES, SilverRules
 
 
 def payee_documents(merchants: DataFrame, *fields: str) -> DataFrame:
-    """One row per tax_id: the chosen document's ``_id`` and ``fields``."""
-    picked = F.min(F.struct(F.col("_id"), *[F.col(f) for f in fields])).alias("_doc")
+    """One row per tax_id: the chosen document's ``_id`` and ``fields``.
+
+    A ``row_number`` by smallest ``_id`` filtered to 1 runs as a partial
+    group limit before the shuffle, so a tax id shared by many documents
+    still sends one row per task."""
+    w = Window.partitionBy("tax_id").orderBy(F.asc("_id"))
     return (
         merchants.where(F.col("tax_id").isNotNull())
-        .groupBy("tax_id")
-        .agg(picked)
-        .select("tax_id", F.col("_doc._id").alias("_id"), *[F.col(f"_doc.{f}").alias(f) for f in fields])
+        .select("tax_id", "_id", *fields)
+        .withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") == 1)
+        .drop("_rn")
     )
 
 

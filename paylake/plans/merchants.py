@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylake.functions.rounding import mean_half_even
@@ -255,16 +255,11 @@ MERCHANT_DUPLICATE_DOCUMENTS_SQL = (
 
 
 def dedup_by_tax_id(merchants: DataFrame) -> DataFrame:
-    """One document per tax id: the one with the smallest ``_id``.  A struct
-    minimum keeps a fixed-size buffer per tax id and aggregates map-side."""
-    others = [c for c in merchants.columns if c not in ("_id", "tax_id")]
-    picked = F.min(F.struct("_id", *others)).alias("_doc")
-    return (
-        merchants.groupBy("tax_id")
-        .agg(picked)
-        .select(F.col("_doc._id").alias("_id"), "tax_id", *[F.col(f"_doc.{c}").alias(c) for c in others])
-        .select(*merchants.columns)
-    )
+    """One document per tax id: the one with the smallest ``_id``.  The
+    filtered ``row_number`` runs as a partial group limit before the
+    shuffle, so a tax id shared by many copies stays cheap."""
+    w = Window.partitionBy("tax_id").orderBy(F.asc("_id"))
+    return merchants.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def merchant_dedup_by_tax_id(spark: SparkSession, data_dir: str) -> DataFrame:
