@@ -592,27 +592,33 @@ TOP_PAYERS_BY_DISTRICT_SQL = (
 
 def payer_inactivity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest gap in days between consecutive active days of each payer
-    active on two or more days.  The window runs over distinct
-    (payer, day) pairs, at most one row per calendar day per payer."""
-    days = (
+    active on two or more days.
+
+    One aggregation per payer collects its distinct days (a set bounded by
+    the calendar, however many payments the payer makes), sorts them and
+    takes the largest difference between neighbours; no window shuffle.
+    """
+    days = F.array_sort(F.collect_set(date_epoch_day(F.col("txn_date"))))
+    per = (
         silver_frame(spark, data_dir)
-        .select("payer_id", date_epoch_day(F.col("txn_date")).alias("_d"))
-        .distinct()
+        .groupBy("payer_id")
+        .agg(F.size(F.collect_set("txn_date")).cast("bigint").alias("active_days"), days.alias("_days"))
     )
-    w = Window.partitionBy("payer_id").orderBy("_d")
-    gaps = days.withColumn("_gap", F.col("_d") - F.lag("_d").over(w))
-    return (
-        gaps.groupBy("payer_id")
-        .agg(F.count(F.lit(1)).alias("active_days"), F.max("_gap").cast("int").alias("max_gap_days"))
-        .where(F.col("active_days") >= 2)
+    gaps = F.transform(
+        F.sequence(F.lit(2), F.greatest(F.size("_days"), F.lit(2))),
+        lambda i: F.element_at("_days", i) - F.element_at("_days", i - 1),
     )
+    max_gap = F.when(F.size("_days") >= 2, F.array_max(gaps)).cast("int")
+    return per.where(F.col("active_days") >= 2).select("payer_id", "active_days", max_gap.alias("max_gap_days"))
 
 
 PAYER_INACTIVITY_GAPS_SQL = (
-    _WITH_SILVER + ", d AS (SELECT DISTINCT payer_id, TRY_CAST(txn_date AS DATE) AS d FROM silver), "
-    "g AS (SELECT payer_id, d, d - lag(d) OVER (PARTITION BY payer_id ORDER BY d) AS gap FROM d) "
-    "SELECT payer_id, count(*) AS active_days, CAST(max(gap) AS INTEGER) AS max_gap_days "
-    "FROM g GROUP BY payer_id HAVING count(*) >= 2"
+    _WITH_SILVER + ", d AS (SELECT DISTINCT payer_id, txn_date, TRY_CAST(txn_date AS DATE) AS dd FROM silver), "
+    "g AS (SELECT payer_id, dd - lag(dd) OVER (PARTITION BY payer_id ORDER BY dd) AS gap "
+    "FROM (SELECT DISTINCT payer_id, dd FROM d WHERE dd IS NOT NULL)), "
+    "a AS (SELECT payer_id, count(DISTINCT txn_date) AS active_days FROM d GROUP BY 1 HAVING count(DISTINCT txn_date) >= 2) "
+    "SELECT a.payer_id, a.active_days, CAST(m.max_gap AS INTEGER) AS max_gap_days FROM a "
+    "LEFT JOIN (SELECT payer_id, max(gap) AS max_gap FROM g GROUP BY 1) m ON a.payer_id = m.payer_id"
 )
 
 
