@@ -294,6 +294,7 @@ def apply_inbox_batch(
         touched_df = new_kills.select(name_bucket(F.col("_name"), buckets).alias("_bucket")).unionByName(
             inserts.select("_bucket")
         )
+        # At most NAME_BUCKETS small integers reach the driver.
         touched = {r[0] for r in touched_df.distinct().collect()}
         if not touched:
             return
