@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import re
 
 import pytest
 
@@ -76,3 +77,16 @@ def test_results_do_not_depend_on_partition_count(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+@pytest.mark.parametrize(
+    "name", ["merchant_received_payments", "commission_by_merchant_type", "top_merchants_by_commission"]
+)
+def test_payments_meet_documents_only_after_aggregation(spark, name):
+    from paylake.plans import merchant_payments
+
+    text = plan_text(getattr(merchant_payments, name)(spark, data_dir("sf0.001")))
+    join_at = min(i for i in (text.find("SortMergeJoin"), text.find("BroadcastHashJoin")) if i >= 0)
+    below_join = text[join_at:]
+    assert re.search(r"HashAggregate\(keys=\[payee_tax_id#\d+\], functions=\[partial_", below_join)
+    assert re.search(r"HashAggregate\(keys=\[payee_tax_id#\d+\], functions=\[(count|sum)\(", below_join)
