@@ -33,7 +33,7 @@ def _pow2_decimal(k: Column) -> Column:
 
 
 def round_half_up_exact(x: Column, places: int = 2) -> Column:
-    """Round a DOUBLE to ``places`` decimals, ties away from zero, judged on
+    """Round a DOUBLE to ``places`` decimals, ties away from zero, decided on
     the exact binary value of the double.  Returns DOUBLE; NULL stays NULL.
 
     Magnitudes whose scaled value is below 1/4 round to 0.0, and magnitudes of
