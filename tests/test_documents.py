@@ -169,3 +169,16 @@ def test_new_ids_are_stable_for_the_same_tag(merchants):
     a = sorted(r._id for r in with_new_ids(merchants, "t").collect())
     b = sorted(r._id for r in with_new_ids(merchants, "t").collect())
     assert a == b and len(set(a)) == 5
+
+
+def test_repeated_replacement_from_empty_collection_leaves_one(spark):
+    from paylake.plans.collection import sample_document
+
+    from paylake.operators.documents import conform
+
+    name = _name()
+    for i in range(3):
+        doc = conform(sample_document(spark).withColumn("_id", F.lit(f"s{i}")), MERCHANT_SCHEMA)
+        out = replace_documents(spark, name, doc, "name")
+    rows = out.collect()
+    assert len(rows) == 1 and rows[0]._id == "s2" and rows[0].environment == "local_test"
