@@ -7,13 +7,14 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from paylake.operators.documents import append_documents, delete_matching, with_new_ids
+from paylake.operators.documents import append_documents, conform, delete_matching, with_new_ids
 from paylake.plans.collection import (
     delete_documents,
     insert_documents,
     read_collection,
     reload_collection,
     replace_documents,
+    sample_document,
     store_collection,
 )
 from paylake.plans.merchants import (
@@ -172,10 +173,6 @@ def test_new_ids_are_stable_for_the_same_tag(merchants):
 
 
 def test_repeated_replacement_from_empty_collection_leaves_one(spark):
-    from paylake.plans.collection import sample_document
-
-    from paylake.operators.documents import conform
-
     name = _name()
     for i in range(3):
         doc = conform(sample_document(spark).withColumn("_id", F.lit(f"s{i}")), MERCHANT_SCHEMA)
