@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 
 def resolve(job: str):
+    """The job function named ``module.function`` (under ``paylake.plans``)."""
     module_name, _, func = job.rpartition(".")
     package = "paylake" if module_name.startswith("streaming") else "paylake.plans"
     module = importlib.import_module(f"{package}.{module_name}")
@@ -24,6 +25,7 @@ def resolve(job: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and print or save its rows."""
     parser = argparse.ArgumentParser(prog="python -m paylake", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="module.function, e.g. payment_reports.top_payers")
     parser.add_argument("data_dir", help="folder holding payment_txns.parquet, merchant_docs.parquet, ...")

@@ -268,6 +268,7 @@ def merchant_dedup_by_tax_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_documents(merchants: DataFrame) -> DataFrame:
+    """One row: the exact number of documents."""
     return merchants.agg(F.count(F.lit(1)).alias("doc_count"))
 
 

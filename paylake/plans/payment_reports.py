@@ -66,6 +66,7 @@ CLEANING_AUDIT_SQL = (
 
 
 def tier_counts(silver: DataFrame) -> DataFrame:
+    """Silver payment count per amount tier."""
     return silver.groupBy("amount_tier").agg(F.count(F.lit(1)).alias("txn_count"))
 
 

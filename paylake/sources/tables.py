@@ -77,6 +77,7 @@ def ensure_namespace(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE, ro
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """True when the catalog knows table ``namespace.table``."""
     return spark.catalog.tableExists(name)
 
 

@@ -55,6 +55,7 @@ def _glob(path: str) -> str:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Table ``name`` under ``data_dir`` as a file stream with ``schema``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
