@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paylake.sources.tables import storage_root
 
@@ -19,3 +20,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{storage_root(spark).rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with a lasting row number in ``column``, stored in buckets of it.
+
+    Joins and groupings by the row number then leave the rows, and the long
+    texts in them, where they are.
+    """
+    spark = df.sparkSession
+    name = f"corpus_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = f"{storage_root(spark).rstrip('/')}/corpus/{name}"
+    rows = df.withColumn(column, F.monotonically_increasing_id())
+    rows.write.bucketBy(buckets, column).option("path", path).format("parquet").saveAsTable(name)
+    return spark.table(name)
