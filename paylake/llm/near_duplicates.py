@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm.components import connected_components
-from paylake.llm.storage import stored
+from paylake.llm.storage import numbered, stored
 from paylake.llm.text import mix, shingle_hashes, text_chunks, word_hashes
 from paylake.sources.readers import table_path
 
@@ -35,9 +35,9 @@ BAND_SIZE = 4
 LEVEL_RATIO = 1.001
 # Standard deviations by which an estimate may fall short before the exact test.
 MARGIN = 5.0
-# Buckets up to this size compare all their pairs; larger ones use hubs.
-SMALL_BUCKET = 16
-HUBS = 4
+# About as many members of a bucket are compared with all others at once, and
+# twice as many in each further round.
+HUBS = 16
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_hash binary, shingles binary, registers binary, bands array<long>"
 
@@ -150,19 +150,19 @@ def _confirmed(percent: int):
     return keep
 
 
-def _beside(pairs: DataFrame, classes: DataFrame, *columns: str) -> DataFrame:
-    """``pairs`` with the given columns of both members' classes."""
+def _beside(pairs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+    """``pairs`` of row numbers with the given columns of both rows."""
     for side in "ab":
-        part = classes.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
+        part = rows.select(F.col("row").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
         pairs = pairs.join(part, side)
     return pairs
 
 
-def _links(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """The pairs of ``pairs`` whose full sets are similar enough."""
-    sized = classes.withColumn("n", F.col("n_shingles"))
+    sized = rows.withColumn("n", F.col("n_shingles"))
     likely = _beside(pairs.distinct(), sized, "registers", "n").mapInArrow(_likely(percent / 100), "a long, b long")
-    return _beside(likely, classes, "shingles").mapInArrow(_confirmed(percent), "a long, b long")
+    return _beside(likely, rows, "shingles").mapInArrow(_confirmed(percent), "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -177,51 +177,39 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     only from linked rows that have one.
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = rows.mapInArrow(_sketch, SKETCH_SCHEMA).withColumn("row", F.monotonically_increasing_id())
-    rows = stored(rows, "sketches")
-
+    rows = numbered(rows.mapInArrow(_sketch, SKETCH_SCHEMA), "row")
     heads = rows.where("set_hash IS NOT NULL").groupBy("set_hash").agg(F.min("row").alias("row"))
-    classes = rows.join(heads.select("row"), "row", "left_semi").withColumnRenamed("row", "node")
     heads = stored(heads, "classes")
 
     # First round: every member of a bucket against the smallest one.
-    members = classes.select("node", F.explode("bands").alias("bucket"))
-    hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(hubs, "bucket").select("bucket", "node", "hub"), "buckets")
-    pairs = members.where("node > hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    links = stored(_links(pairs, classes, percent), "links")
-    members = members.where("node > hub").drop("hub")
-    components = stored(connected_components(links), "components")
-
-    # Later rounds: only buckets that still hold several components.
+    members = rows.select("row", "bands").join(heads.select("row"), "row", "left_semi")
+    members = members.select(F.col("row").alias("node"), F.explode("bands").alias("bucket"))
+    firsts = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    members = members.join(firsts, "bucket").where("node > hub")
+    members = stored(members.select("bucket", "node", "hub"), "buckets")
+    links = stored(_links(members.select(F.col("hub").alias("a"), F.col("node").alias("b")), rows, percent), "links")
+    members = members.drop("hub")
+
+    # Later rounds: within buckets that still hold several components, members
+    # outside the largest one against all others.
+    hubs = HUBS
     while True:
+        components = stored(connected_components(links), "components")
         known = components.withColumnRenamed("component", "known")
-        placed = members.join(known, "node", "left").select("bucket", "node", F.coalesce("known", "node").alias("part"))
-        open_buckets = placed.groupBy("bucket").agg(
-            F.count("*").alias("n"),
-            F.min("part").alias("least"),
-            F.max("part").alias("most"),
-            F.array_distinct(
-                F.array(*[F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(HUBS)])
-            ).alias("hubs"),
-        )
-        open_buckets = open_buckets.where("least < most").drop("least", "most")
-        placed = stored(placed.join(open_buckets, "bucket"), "buckets")
-        if placed.isEmpty():
+        members = members.join(known, "node", "left").select("bucket", "node", F.coalesce("known", "node").alias("part"))
+        sizes = members.groupBy("bucket", "part").agg(F.count("*").alias("n")).groupBy("bucket")
+        sizes = sizes.agg(F.max_by("part", "n").alias("main"), (F.sum("n") - F.max("n")).alias("others"))
+        chosen = (F.col("part") != F.col("main")) & (F.pmod(F.xxhash64("node", F.lit(hubs)), "others") < hubs)
+        members = members.join(sizes.where("others > 0"), "bucket").select("bucket", "node", "part", chosen.alias("is_hub"))
+        members = stored(members, "buckets")
+        if members.isEmpty():
             break
-        few = placed.where(F.col("n") <= SMALL_BUCKET).select("bucket", "node", "part")
-        other = few.select("bucket", F.col("node").alias("b"), F.col("part").alias("part_b"))
-        near = few.join(other, "bucket").where("node < b AND part <> part_b").select(F.col("node").alias("a"), "b")
-        many = placed.where(F.col("n") > SMALL_BUCKET)
-        hub_parts = many.where(F.array_contains("hubs", F.col("node")))
-        hub_parts = hub_parts.select("bucket", F.col("node").alias("hub"), F.col("part").alias("hub_part"))
-        far = many.join(hub_parts, "bucket").where("part <> hub_part")
-        far = far.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-        fresh = stored(_links(near.union(far), classes, percent), "links")
-        members = many.where(~F.array_contains("hubs", F.col("node"))).select("bucket", "node")
-        if not fresh.isEmpty():
-            links = links.union(fresh)
-            components = stored(connected_components(links), "components")
+        hub = members.where("is_hub").select("bucket", F.col("node").alias("hub"), F.col("part").alias("hub_part"))
+        pairs = members.join(hub, "bucket").where("part <> hub_part")
+        pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+        links = links.union(stored(_links(pairs, rows, percent), "links"))
+        members = members.where("NOT is_hub").select("bucket", "node")
+        hubs *= 2
 
     # Name each component by its smallest doc_id and give it to every row.
     heads = heads.withColumnRenamed("row", "node").join(components, "node", "left")
