@@ -89,7 +89,7 @@ def month_of(txn_date: Column) -> Column:
 def valid_date(txn_date: Column) -> Column:
     """True when the text is a real calendar date written yyyy-MM-dd."""
     parsed = F.try_to_timestamp(txn_date, F.lit("yyyy-MM-dd"))
-    shaped = txn_date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    shaped = txn_date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     return F.coalesce(
         shaped & parsed.isNotNull() & (F.date_format(parsed, "yyyy-MM-dd") == txn_date),
         F.lit(False),
@@ -98,7 +98,7 @@ def valid_date(txn_date: Column) -> Column:
 
 def valid_time(txn_time: Column) -> Column:
     """True for a zero-padded HH:mm time of day (00:00 to 23:59)."""
-    return F.coalesce(txn_time.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]$"), F.lit(False))
+    return F.coalesce(txn_time.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"), F.lit(False))
 
 
 def date_epoch_day(txn_date: Column) -> Column:
@@ -126,9 +126,9 @@ def normalize_label(c: Column) -> Column:
 def normalize_time(txn_time: Column) -> Column:
     """'H:mm' padded to 'HH:mm', 'HH:mm:ss' cut to 'HH:mm'; other forms NULL."""
     padded = F.when(
-        txn_time.rlike(r"^[0-9]:[0-5][0-9]$"), F.concat(F.lit("0"), txn_time)
+        txn_time.rlike(r"^[0-9]:[0-5][0-9]\z"), F.concat(F.lit("0"), txn_time)
     ).when(
-        txn_time.rlike(r"^[0-9]{2}:[0-5][0-9](:[0-5][0-9])?$"), F.substring(txn_time, 1, 5)
+        txn_time.rlike(r"^[0-9]{2}:[0-5][0-9](:[0-5][0-9])?\z"), F.substring(txn_time, 1, 5)
     )
     return F.when(valid_time(padded), padded)
 

@@ -71,11 +71,6 @@ def round_half_up_exact(x: Column, places: int = 2) -> Column:
     )
 
 
-def round_half_even(x: Column, places: int) -> Column:
-    """Banker's rounding, as used for average ratings (4.25 -> 4.2)."""
-    return F.bround(x, places)
-
-
 def mean_half_even(x: Column, places: int = 1, input_scale: int = 4) -> Column:
     """Exact mean of a group's non-NULL values rounded half to even.
 

@@ -22,12 +22,6 @@ def money_sum(c: Column | str) -> Column:
     return round_half_up_exact(F.sum(col), 2)
 
 
-def money_sum_or_zero(c: Column | str) -> Column:
-    """Like ``money_sum`` but 0.0 when there is no value to add."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(round_half_up_exact(F.sum(col), 2), F.lit(0.0))
-
-
 def value_at_positions(
     df: DataFrame,
     keys: Sequence[str],

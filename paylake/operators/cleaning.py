@@ -53,8 +53,3 @@ def cleaning_counts(bronze: DataFrame, rules: SilverRules = DEFAULT_RULES) -> Da
         "kept_rows",
         (F.col("input_rows") - F.col("kept_rows")).alias("dropped_rows"),
     )
-
-
-def bronze_columns(df: DataFrame) -> DataFrame:
-    """Just the eleven payment columns, in declared order."""
-    return df.select(*PAYMENT_COLUMNS)

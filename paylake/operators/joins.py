@@ -22,15 +22,3 @@ def bounded_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFram
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def join_dimension(
-    facts: DataFrame,
-    dim: DataFrame,
-    on: Column | list[str] | str,
-    how: str = "left",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join a fact table to a dimension, broadcasting the dimension only
-    when its measured size is within ``max_rows``."""
-    return facts.join(bounded_side(dim, max_rows), on, how)

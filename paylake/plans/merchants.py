@@ -202,7 +202,7 @@ MERCHANT_FIELD_PRESENCE_SQL = " UNION ALL ".join(
 
 # ---------------------------------------------------------------- identity & copies
 
-TAX_ID_PATTERN = r"^(10|20)[0-9]{9}$"
+TAX_ID_PATTERN = r"^(10|20)[0-9]{9}\z"
 
 
 def tax_id_validation(spark: SparkSession, data_dir: str) -> DataFrame:

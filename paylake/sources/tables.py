@@ -216,34 +216,33 @@ def empty_table(spark: SparkSession, name: str) -> None:
         publish_table(spark, current.limit(0), name)
 
 
-# Files written per partition value by partitioned writes.
-FILES_PER_PARTITION = 4
-
-
-def cluster_by_partition(df: DataFrame, partition_by: list[str], files: int = FILES_PER_PARTITION) -> DataFrame:
-    """Shuffle rows so each task holds one slice of one partition value.
+def cluster_by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Shuffle rows so each task holds (part of) few partition values.
 
     Without it every task writes one file per partition value it happens to
-    hold (tasks x values small files).  Each value is split into ``files``
-    hash slices, so a busy value still spreads over several tasks.
+    hold.  Adaptive execution splits a busy value and joins small ones by
+    size, so the number of files follows the amount of data.
     """
-    slice_ = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files))
-    return df.repartition(*[F.col(c) for c in partition_by], slice_)
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
 
 
 def create_partitioned(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
-    """Create table ``name`` partitioned by ``partition_by`` and fill it with
-    ``df``.  The table must not exist yet."""
+    """Create table ``name`` with the rows of ``df``, partitioned by
+    ``partition_by``.  The table must not exist yet, and does not until all
+    its rows are written, so a stopped build can simply run again."""
     namespace, table = name.split(".", 1)
     ensure_namespace(spark, namespace)
     ordered = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
     location = _join(_location_of(spark, namespace), table, f"p-{uuid.uuid4().hex}")
+    cluster_by_partition(ordered, partition_by).write.partitionBy(*partition_by).parquet(location)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered.schema.fields)
+    staging = f"{namespace}._staging_{uuid.uuid4().hex}"
     spark.sql(
-        f"CREATE TABLE {_quote(name)} ({cols}) USING parquet "
+        f"CREATE TABLE {_quote(staging)} ({cols}) USING parquet "
         f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION {_sql_text(location)}"
     )
-    cluster_by_partition(ordered, partition_by).write.insertInto(name, overwrite=True)
+    spark.sql(f"ALTER TABLE {_quote(staging)} RECOVER PARTITIONS")
+    spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 

@@ -149,8 +149,9 @@ def streaming_commission_by_hour(
     UTC) is valid, it is a clean payment with commission, and it was
     published at most 24 hours after its hour window ended.  That rule is
     applied to each row, so the result does not depend on arrival order or
-    batch sizes.  The watermark (twice the allowance) only bounds how long
-    window state is kept.  Sums are kept in whole cents, so totals are exact.
+    batch sizes.  There is no watermark, as it would drop rows that are on time
+    but delivered after newer ones; state is one row per hour.  Sums are kept
+    in whole cents, so totals are exact.
     """
     run = _run_dir(spark, "commission_by_hour")
     name = target or f"{namespace}.stream_commission_by_hour_{uuid.uuid4().hex[:8]}"
@@ -161,8 +162,7 @@ def streaming_commission_by_hour(
     on_time = F.unix_micros("ingested_at") <= window_end_us + LATENESS_HOURS * 3_600_000_000
     counted = silver.where(F.col("event_time").isNotNull() & (F.col("commission") > 0) & on_time)
     per_window = (
-        counted.withWatermark("event_time", f"{2 * LATENESS_HOURS} hours")
-        .groupBy(F.window("event_time", "1 hour"))
+        counted.groupBy(F.window("event_time", "1 hour"))
         .agg(
             F.count(F.lit(1)).alias("txn_count"),
             F.sum(F.round(F.col("commission") * 100).cast("bigint")).alias("_cents"),

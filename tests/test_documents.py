@@ -34,23 +34,18 @@ def doc(**kw):
 
 
 def five_merchants():
-    # Names, tax ids and nested values are made up for the test.
+    # Made up for the test: two types twice, one merchant closed and one outside Lima.
     return [
-        doc(_id="a1", tax_id="10000000001", name="Shop One", merchant_type="grocery", department="Lima",
-            rating=4.2, is_active=True, monthly_amount=4500.0, accepts_delivery=False,
-            categories=["food", "drinks"], opening_hours=("06:00", "22:00")),
+        doc(_id="a1", tax_id="10000000001", name="Shop One", merchant_type="grocery", department="Cusco",
+            rating=3.1, is_active=True, monthly_amount=10800.0, accepts_delivery=True, categories=["bread"]),
         doc(_id="a2", tax_id="20000000002", name="Fish Place", merchant_type="restaurant", department="Lima",
-            rating=4.8, is_active=True, monthly_amount=28000.0, accepts_delivery=True,
-            menu=[("soup", 28.0), ("rice", None)], table_capacity=45, employee_count=12),
+            rating=4.9, is_active=False, monthly_amount=15250.0, accepts_delivery=True, menu=[("stew", 19.5)]),
         doc(_id="a3", tax_id="10000000003", name="Corner Pharmacy", merchant_type="pharmacy", department="Lima",
-            rating=4.5, is_active=True, monthly_amount=12000.0, accepts_delivery=True,
-            featured_products=["masks"], sells_prescriptions=True),
-        doc(_id="a4", tax_id="10000000004", name="Cab Co", merchant_type="taxi", department="Lima",
-            rating=4.0, is_active=True, monthly_amount=3200.0, accepts_delivery=False,
-            vehicle=("ABC123", "sedan", 4), coverage_zones=["North"]),
-        doc(_id="a5", tax_id="20000000005", name="Big Supplies", merchant_type="company", department="Lima",
-            rating=3.9, is_active=True, monthly_amount=85000.0, accepts_delivery=True,
-            sectors=["mining"], wholesale_clients=10),
+            rating=4.4, is_active=True, monthly_amount=9100.0, accepts_delivery=False),
+        doc(_id="a4", tax_id="10000000004", name="Night Grocer", merchant_type="grocery", department="Lima",
+            rating=4.7, is_active=True, monthly_amount=10400.5, accepts_delivery=True),
+        doc(_id="a5", tax_id="20000000005", name="Hill Diner", merchant_type="restaurant", department="Lima",
+            rating=2.6, is_active=True, monthly_amount=640.0, accepts_delivery=None, table_capacity=8),
     ]
 
 
@@ -60,26 +55,24 @@ def merchants(spark):
 
 
 def test_premium_best_first(merchants):
-    assert [r.merchant_type for r in premium_merchants_of(merchants).collect()] == ["restaurant", "pharmacy"]
+    assert [r.merchant_type for r in premium_merchants_of(merchants).collect()] == ["grocery", "pharmacy"]
 
 
 def test_high_value_delivery(merchants):
     got = sorted(r.name for r in high_value_delivery_of(merchants).collect())
-    assert got == ["Big Supplies", "Corner Pharmacy", "Fish Place"]
+    assert got == ["Fish Place", "Night Grocer"]
 
 
 def test_by_type(merchants):
-    assert sorted(r.merchant_type for r in by_type_of(merchants).collect()) == ["grocery", "pharmacy"]
+    assert sorted(r.merchant_type for r in by_type_of(merchants).collect()) == ["grocery", "grocery", "pharmacy"]
 
 
 def test_type_report_order_and_values(merchants):
     got = [tuple(r) for r in type_report_of(merchants).collect()]
     assert got == [
-        ("company", 1, 85000.0, 3.9, 1),
-        ("restaurant", 1, 28000.0, 4.8, 1),
-        ("pharmacy", 1, 12000.0, 4.5, 1),
-        ("grocery", 1, 4500.0, 4.2, 0),
-        ("taxi", 1, 3200.0, 4.0, 0),
+        ("grocery", 1, 10400.5, 4.7, 1),
+        ("pharmacy", 1, 9100.0, 4.4, 0),
+        ("restaurant", 1, 640.0, 2.6, 0),
     ]
 
 

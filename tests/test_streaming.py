@@ -79,8 +79,14 @@ def test_running_results_restart(spark, scratch_dir):
     assert_same_rows(spark_rows(got), spark_rows(district_want))
     status_want = latest_versions(feed).select("txn_id", "status", "amount", "ingested_at")
     assert_same_rows(spark_rows(results["status"]), spark_rows(status_want))
-    hour_total = results["hour"].agg(F.sum("txn_count")).first()[0]
-    assert hour_total is not None and hour_total > 0
+    # The same feed in one batch, where no row can come after a newer one.
+    whole = os.path.join(scratch_dir, "whole")
+    feed.coalesce(1).write.parquet(os.path.join(whole, "payment_txns.parquet"))
+    hour_want = S.streaming_commission_by_hour(
+        spark, whole, target=f"{ns}.whole_{tag}", checkpoint=os.path.join(scratch_dir, "ck_whole")
+    )
+    assert hour_want.count() > 0
+    assert_same_rows(spark_rows(results["hour"]), spark_rows(hour_want))
 
 
 def test_inbox_stream_matches_batch_apply_in_any_order(spark, scratch_dir):
