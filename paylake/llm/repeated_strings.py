@@ -2,8 +2,9 @@
 
 Equal strings of ``LENGTH`` bytes choose the same anchor: the place in them
 whose next 16 bytes hash lowest.  So a suffix array needs only the suffixes
-at anchors, about one byte in ninety, and only those that start alike
-need sorting together.  For these a stack scan over the common prefixes of
+at anchors, about one byte in ninety.  Equal strings also agree on half of
+their bytes before or after the anchor, and only suffixes that agree on such a
+half need sorting together.  For these a stack scan over the common prefixes of
 neighbours walks the interval tree from its leaves up.  At each interval the
 left contexts are compared: where they differ, the repeat can't be extended,
 and all occurrences of the maximal repeat are known.
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm.storage import numbered, stored
@@ -29,15 +30,21 @@ from paylake.sources.readers import table_path
 LENGTH = 200
 GRAM = 16
 BEFORE = LENGTH - GRAM  # bytes before an anchor that a string around it can reach
+HALF = BEFORE // 2  # equal strings around an anchor share so many bytes on one side at least
 
-ANCHOR_SCHEMA = "row long, pos long, key long, around long"
+ANCHOR_SCHEMA = "row long, pos long, around long, left long, right long"
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, place in the text, 16-byte hash and surroundings' hash of all anchors."""
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text number, place in the text, and hashes of the surroundings of all anchors.
+
+    The hashes are of all that a string around the anchor can reach, of the
+    ``HALF`` bytes before it with the anchor, and of the anchor with the
+    ``HALF`` bytes after it.
+    """
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
-        return none, none, none, none
+        return none, none, none, np.ma.array(none), np.ma.array(none)
     word = data.astype(np.uint64)
     for shift in (1, 2, 4):
         word = word[:-shift] | word[shift:] << np.uint64(8 * shift)
@@ -60,18 +67,30 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     first, last = np.maximum(at - BEFORE, offsets[owner]), np.minimum(at + LENGTH, offsets[owner + 1])
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * powers(_BASE, len(data)), out=total[1:])
-    around = (total[last] - total[first]) * powers(_BASE_INVERSE, len(data))[first]
-    around = mix(around + (at - first).astype(np.uint64) * np.uint64(_BASE))
-    return owner, at - offsets[owner], key[at].view(np.int64), around.view(np.int64)
+
+    def hashed(first: np.ndarray, last: np.ndarray, salt: np.ndarray) -> np.ndarray:
+        value = (total[last] - total[first]) * powers(_BASE_INVERSE, len(data))[first]
+        return mix(value + salt.astype(np.uint64) * np.uint64(_BASE)).view(np.int64)
+
+    around = hashed(first, last, at - first)
+    # A side that the text is too short for gets no hash.
+    sides = []
+    for salt, before in ((1, HALF), (2, 0)):
+        start, stop = at - before, at - before + HALF + GRAM
+        inside = (start >= first) & (stop <= last)
+        value = hashed(np.where(inside, start, first), np.where(inside, stop, last), np.full(len(at), salt))
+        sides.append(np.ma.array(value, mask=~inside))
+    return owner, at - offsets[owner], around, *sides
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = batch.column(0).to_numpy()
         for first, end, data, offsets in text_chunks(batch.column(1)):
-            owner, *found = anchors(data, offsets)
-            columns = [pa.array(c, pa.int64()) for c in (rows[first:end][owner], *found)]
-            yield pa.RecordBatch.from_arrays(columns, names=["row", "pos", "key", "around"])
+            owner, pos, around, *sides = anchors(data, offsets)
+            columns = [pa.array(c, pa.int64()) for c in (rows[first:end][owner], pos, around)]
+            columns += [pa.array(s.data, pa.int64(), mask=np.ma.getmaskarray(s)) for s in sides]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "pos", "around", "left", "right"])
 
 
 def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,28 +226,22 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     texts = numbered(documents.select(F.col("doc_id").cast("long"), text), "row")
     found = stored(texts.select("row", "text").mapInArrow(_anchor_rows, ANCHOR_SCHEMA), "anchors")
-    key = Window.partitionBy("key")
-    ordered = key.orderBy("around")
-    same_before = F.coalesce(F.lag("around").over(ordered) == F.col("around"), F.lit(False))
-    same_after = F.coalesce(F.lead("around").over(ordered) == F.col("around"), F.lit(False))
-    found = found.select(
-        "row",
-        "pos",
-        "key",
-        (same_before | same_after).alias("settled"),
-        (~same_before).alias("first"),
-        (F.min("around").over(key) < F.max("around").over(key)).alias("varied"),
-    )
-    found = stored(found.where("settled OR varied"), "repeated-anchors")
-
-    wanted = found.where("varied AND first").groupBy("row").agg(F.collect_list(F.struct("pos", "key", "settled")).alias("wanted"))
+    one = F.min(F.struct("row", "pos", "left", "right")).alias("one")
+    alike = found.groupBy("around").agg(one, (F.count("*") > 1).alias("settled"))
+    alike = stored(alike.select("around", "settled", "one.*"), "surroundings")
+
+    sides = alike.select("row", "pos", "settled", F.explode(F.array_compact(F.array("left", "right"))).alias("key"))
+    shared = sides.groupBy("key").agg(F.count("*").alias("n"), F.bool_and("settled").alias("done"))
+    wanted = sides.join(shared.where("n > 1 AND NOT done").select("key"), "key")
+    wanted = wanted.groupBy("row").agg(F.collect_list(F.struct("pos", "key", "settled")).alias("wanted"))
     contexts = texts.join(wanted, "row").select("row", F.col("text").cast("binary"), "wanted")
     contexts = contexts.mapInArrow(
         _context_rows, "row long, pos long, key long, settled boolean, after binary, before binary"
     )
     ends = contexts.repartition("key").sortWithinPartitions("key", "after")
     ends = ends.mapInArrow(_repeat_rows, "row long, start long, stop long")
-    whole = found.where("settled").select("row", (F.col("pos") - BEFORE).alias("start"), (F.col("pos") + LENGTH).alias("stop"))
+    whole = found.join(alike.where("settled").select("around"), "around")
+    whole = whole.select("row", (F.col("pos") - BEFORE).alias("start"), (F.col("pos") + LENGTH).alias("stop"))
     spans = whole.union(ends).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     marked = texts.join(spans, "row", "left").select("doc_id", F.col("text").cast("binary"), "spans.start", "spans.stop")
     return marked.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
