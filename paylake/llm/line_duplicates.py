@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm.storage import numbered, stored
@@ -31,15 +31,19 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     row = f"_row_{uuid.uuid4().hex}"
     texts = numbered(documents, row)
     lines = F.split(F.col("text").cast("string"), "\n")
-    hashed = F.transform(lines, lambda x, i: F.struct(i.alias("i"), F.xxhash64(F.btrim(x, F.lit(" \t\n\v\f\r"))).alias("h")))
-    worded = F.filter(hashed, lambda x: F.get(lines, x["i"]).rlike(HAS_WORD))
-    found = texts.select(F.col(row).alias("row"), F.col("doc_id").alias("doc"), worded.alias("lines"))
-    starts = F.sequence(F.lit(0), F.size("lines") - LINES)
-    found = found.where(F.size("lines") >= LINES).select("row", "doc", "lines", F.explode(starts).alias("at"))
-    window = [F.get("lines", F.col("at") + k) for k in range(LINES)]
-    found = found.select(
-        "row", "doc", "at", F.xxhash64(*[x["h"] for x in window]).alias("key"), F.array(*[x["i"] for x in window]).alias("covers")
-    )
+    trimmed = lambda x: F.xxhash64(F.btrim(x, F.lit(" \t\n\v\f\r")))
+    hashed = F.transform(lines, lambda x, i: F.struct(i.alias("i"), trimmed(x).alias("h"), x.rlike(HAS_WORD).alias("worded")))
+    found = texts.select(F.col(row).alias("row"), F.col("doc_id").alias("doc"), F.filter(hashed, lambda x: x["worded"]).alias("lines"))
+    # Three copies of the lines, each shifted by one, side by side: a window per place.
+    count = F.greatest(F.size("lines") - (LINES - 1), F.lit(0))
+    beside = F.arrays_zip(*[F.slice("lines", k + 1, count) for k in range(LINES)])
+
+    def window(x: Column, at: Column) -> Column:
+        members = [x[str(k)] for k in range(LINES)]
+        key = F.xxhash64(*[m["h"] for m in members])
+        return F.struct(at.alias("at"), key.alias("key"), F.array(*[m["i"] for m in members]).alias("covers"))
+
+    found = found.select("row", "doc", F.explode(F.transform(beside, window)).alias("window")).select("row", "doc", "window.*")
     found = stored(found, "line-windows")
 
     place = F.struct(F.col("doc").isNull(), "doc", "row", "at", "covers")
@@ -53,7 +57,13 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
 
     rows = texts.join(removed, row, "left")
     gone = F.coalesce("_removed_lines", F.array().cast("array<int>"))
-    rest = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(gone, i)), "\n")
+
+    def without_gone(x: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(x) - 1), gone)
+        return F.array_join(F.transform(left, lambda i: F.get(x, i)), "\n")
+
+    # A list of one binds the lines to a name, so they are split once a text.
+    rest = F.get(F.transform(F.array(lines), without_gone), 0)
     text = F.when(F.size(gone) > 0, rest).otherwise(F.col("text"))
     return rows.withColumns(
         {"n_lines": F.coalesce(F.size(lines), F.lit(0)), "n_removed_lines": F.size(gone), "text": text}
