@@ -169,10 +169,13 @@ def mixed_documents(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
     drawn = draw_pieces(rows, sources, mix).groupBy(F.col("row").alias(row), "pass")
     drawn = drawn.agg(F.array_sort(F.collect_list(F.struct("start", "length"))).alias("_pieces")).drop("pass")
     words = F.split(F.regexp_replace(F.col("text").cast("string"), r"^[ \t-\r]+", ""), r"(?<=[ \t-\r])(?=[^ \t-\r])")
-    pieces = F.transform(
-        "_pieces", lambda p: F.array_join(F.slice("_words", (p["start"] + 1).cast("int"), p["length"].cast("int")), "")
-    )
-    mixed = texts.join(drawn, row).withColumn("_words", words).withColumn("text", F.array_join(pieces, ""))
+
+    def drawn_text(all_words: Column) -> Column:
+        piece = lambda p: F.array_join(F.slice(all_words, (p["start"] + 1).cast("int"), p["length"].cast("int")), "")
+        return F.array_join(F.transform("_pieces", piece), "")
+
+    # A list of one binds the words to a name, so they are split once a text.
+    mixed = texts.join(drawn, row).withColumn("text", F.get(F.transform(F.array(words), drawn_text), 0))
     if "n_chars" in documents.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return mixed.select(*documents.columns)
