@@ -80,12 +80,17 @@ def learn(labelled: DataFrame) -> Languages:
     Rows without a language are ignored.  The sample is a fixed choice by hash.
     """
     labelled = labelled.where("lang IS NOT NULL").select("doc_id", F.col("lang").cast("string"), "text")
-    names = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES + 1).collect()
-    names = [row["lang"] for row in names]
+    counted = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES + 1).collect()
+    names = [row["lang"] for row in counted]
     if len(names) > MOST_LANGUAGES:
         raise ValueError(f"more than {MOST_LANGUAGES} languages")
+    # Only about twice SAMPLE documents of a language are ranked, however frequent it is.
+    share = F.lit(0.0)
+    for row in counted:
+        share = F.when(F.col("lang") == row["lang"], 2 * SAMPLE / row["count"]).otherwise(share)
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) < share * (1 << 30)
     place = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(place))
+    chosen = labelled.where(drawn).select("doc_id", "lang").withColumn("place", F.row_number().over(place))
     chosen = chosen.where(F.col("place") <= SAMPLE).select("doc_id", "lang").distinct()
     sample = labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
 
