@@ -228,7 +228,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     found = stored(texts.select("row", "text").mapInArrow(_anchor_rows, ANCHOR_SCHEMA), "anchors")
     one = F.min(F.struct("row", "pos", "left", "right")).alias("one")
     alike = found.groupBy("around").agg(one, (F.count("*") > 1).alias("settled"))
-    alike = stored(alike.select("around", "settled", "one.*"), "surroundings")
+    alike = alike.select(F.when(F.col("settled"), F.col("around")).alias("around"), "settled", "one.*")
+    alike = stored(alike, "surroundings")
 
     sides = alike.select("row", "pos", "settled", F.explode(F.array_compact(F.array("left", "right"))).alias("key"))
     shared = sides.groupBy("key").agg(F.count("*").alias("n"), F.bool_and("settled").alias("done"))

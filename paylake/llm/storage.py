@@ -18,7 +18,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{storage_root(spark).rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -33,5 +33,5 @@ def numbered(df: DataFrame, column: str) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = f"{storage_root(spark).rstrip('/')}/corpus/{name}"
     rows = df.withColumn(column, F.monotonically_increasing_id())
-    rows.write.bucketBy(buckets, column).option("path", path).format("parquet").saveAsTable(name)
+    rows.write.bucketBy(buckets, column).options(path=path, compression="zstd").format("parquet").saveAsTable(name)
     return spark.table(name)
