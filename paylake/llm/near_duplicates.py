@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm.components import connected_components
-from paylake.llm.storage import numbered, stored
+from paylake.llm.storage import bucketed, stored
 from paylake.llm.text import mix, shingle_hashes, text_chunks, word_hashes
 from paylake.sources.readers import table_path
 
@@ -177,7 +177,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     only from linked rows that have one.
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = numbered(rows.mapInArrow(_sketch, SKETCH_SCHEMA), "row")
+    rows = rows.mapInArrow(_sketch, SKETCH_SCHEMA).withColumn("row", F.monotonically_increasing_id())
+    rows = stored(rows, "sketches")
     heads = rows.where("set_hash IS NOT NULL").groupBy("set_hash").agg(F.min("row").alias("row"))
     heads = stored(heads, "classes")
 
@@ -187,7 +188,12 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     firsts = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
     members = members.join(firsts, "bucket").where("node > hub")
     members = stored(members.select("bucket", "node", "hub"), "buckets")
-    links = stored(_links(members.select(F.col("hub").alias("a"), F.col("node").alias("b")), rows, percent), "links")
+    # Only documents that share a bucket are ever compared; each bucket of their table is one file.
+    compared = members.select("node").union(members.select("hub")).distinct().withColumnRenamed("node", "row")
+    compared = rows.select("row", "n_shingles", "registers", "shingles").join(compared, "row", "left_semi")
+    n_files = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    compared = bucketed(compared.repartition(n_files, "row"), "row")
+    links = stored(_links(members.select(F.col("hub").alias("a"), F.col("node").alias("b")), compared, percent), "links")
     members = members.drop("hub")
 
     # Later rounds: within buckets that still hold several components, members
@@ -207,7 +213,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         hub = members.where("is_hub").select("bucket", F.col("node").alias("hub"), F.col("part").alias("hub_part"))
         pairs = members.join(hub, "bucket").where("part <> hub_part")
         pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-        links = links.union(stored(_links(pairs, rows, percent), "links"))
+        links = links.union(stored(_links(pairs, compared, percent), "links"))
         members = members.where("NOT is_hub").select("bucket", "node")
         hubs *= 2
 

@@ -23,15 +23,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def numbered(df: DataFrame, column: str) -> DataFrame:
-    """``df`` with a lasting row number in ``column``, stored in buckets of it.
+    """``df`` with a lasting row number in ``column``, stored in buckets of it."""
+    return bucketed(df.withColumn(column, F.monotonically_increasing_id()), column)
 
-    Joins and groupings by the row number then leave the rows, and the long
-    texts in them, where they are.
+
+def bucketed(df: DataFrame, column: str) -> DataFrame:
+    """``df`` stored in buckets of ``column``.
+
+    Joins and groupings by the column then leave the rows, and the long texts
+    in them, where they are.
     """
     spark = df.sparkSession
     name = f"corpus_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = f"{storage_root(spark).rstrip('/')}/corpus/{name}"
-    rows = df.withColumn(column, F.monotonically_increasing_id())
-    rows.write.bucketBy(buckets, column).options(path=path, compression="zstd").format("parquet").saveAsTable(name)
+    df.write.bucketBy(buckets, column).options(path=path, compression="zstd").format("parquet").saveAsTable(name)
     return spark.table(name)
