@@ -205,7 +205,9 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         members = members.join(known, "node", "left").select("bucket", "node", F.coalesce("known", "node").alias("part"))
         sizes = members.groupBy("bucket", "part").agg(F.count("*").alias("n")).groupBy("bucket")
         sizes = sizes.agg(F.max_by("part", "n").alias("main"), (F.sum("n") - F.max("n")).alias("others"))
-        chosen = (F.col("part") != F.col("main")) & (F.pmod(F.xxhash64("node", F.lit(hubs)), "others") < hubs)
+        # A node's draw is the same in all its buckets, so they share hubs and repeat pairs.
+        draw = F.pmod(F.xxhash64("node", F.lit(hubs)), F.lit(1 << 30)) / (1 << 30)
+        chosen = (F.col("part") != F.col("main")) & (draw * F.col("others") < hubs)
         members = members.join(sizes.where("others > 0"), "bucket").select("bucket", "node", "part", chosen.alias("is_hub"))
         members = stored(members, "buckets")
         if members.isEmpty():
