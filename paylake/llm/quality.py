@@ -99,17 +99,17 @@ def judge(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
     Adds to the measures: base_failed (too few words, or too many repeated),
     boilerplate (hashes of the row's lines above the limit) and kept.  Rows
-    without a source share one host.  Documents with the same longest line are
-    taken for versions of one document, so copies don't turn their own text
-    into boilerplate.
+    without a source share one host.  Rows with the same lines count as one
+    document, in a line's documents and in the host's, so copies neither turn
+    their own text into boilerplate nor hide that of others.
     """
     rows = stored(measures(documents).withColumn("row", F.monotonically_increasing_id()), "measures")
-    longest = F.array_max(F.transform("lines", lambda x: F.struct(x["words"], x["hash"])))["hash"]
+    document = F.xxhash64(F.transform("lines", lambda x: x["hash"])).alias("document")
     host = F.coalesce("host", F.lit("")).alias("host")
-    lines = rows.select("row", host, longest.alias("version"), F.explode(F.array_distinct("lines")).alias("line"))
-    lines = lines.select("row", "host", "version", "line.hash", "line.words")
-    hosts = rows.groupBy(host).agg(F.count("*").alias("documents"))
-    frequent = lines.groupBy("host", "hash", "version").agg(F.count("*").alias("copies"))
+    lines = rows.select("row", host, document, F.explode(F.array_distinct("lines")).alias("line"))
+    lines = lines.select("row", "host", "document", "line.hash", "line.words")
+    hosts = rows.select(host, document).distinct().groupBy("host").agg(F.count("*").alias("documents"))
+    frequent = lines.select("host", "hash", "document").distinct()
     frequent = frequent.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") > limits.line_documents)
     frequent = frequent.join(hosts, "host").where(F.col("n") > limits.line_share * F.col("documents"))
     frequent = stored(frequent.select("host", "hash"), "frequent-lines")

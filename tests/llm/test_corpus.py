@@ -157,6 +157,18 @@ def test_quality_measures_and_boilerplate(spark, documents):
     assert set(kept) == set(range(40)) and not any(footer in t for t in kept.values())
 
 
+def test_boilerplate_longer_than_the_text_and_among_copies(spark):
+    notices = [" ".join(["we use cookies"] * 12), " ".join(["all rights reserved"] * 14)]
+    texts = ["\n".join([*(prose(9) for _ in range(12)), *notices]) for _ in range(30)]
+    copied = prose(40) + "\n" + prose(30)
+    rows = [(i, t, "h") for i, t in enumerate(texts + [copied] * 4000)]
+    shared = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    limits = quality.Limits(most_repeated_percent=100)
+    kept = {r.doc_id: r.text for r in quality.apply_rules(shared, limits).collect()}
+    assert len(kept) == len(rows) and kept[30] == copied
+    assert all(kept[i] == "\n".join(texts[i].split("\n")[:-2]) for i in range(30))
+
+
 def test_mix_meets_targets(documents):
     rows = mixing.plan_mix(documents).collect()
     assert len(rows) == documents.count() and all(r.taken <= 2 * r["size"] for r in rows)
