@@ -2,7 +2,8 @@
 
 One array of bit masks serves as a Bloom filter for every language at once:
 bit l of the masks at an n-gram's slots is set if language l uses the n-gram,
-so ANDing the masks gives all languages that contain it.  A text's n-grams are
+so ANDing the masks gives all languages that contain it.  Masks have as many
+64-bit parts as the languages need.  A text's n-grams are
 counted per language, the counts are corrected for the filter's false
 positives, and the language with the most decides.
 """
@@ -22,7 +23,7 @@ from paylake.sources.readers import table_path
 
 GRAM = 4
 SLOTS = 1 << 20
-MOST_LANGUAGES = 64  # bits of a mask
+PART = 64  # languages in one part of a mask
 # Labelled documents per language that a model is fitted on.
 SAMPLE = 2000
 # A language uses an n-gram that makes up at least this share of its n-grams;
@@ -63,15 +64,18 @@ def _slots(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Languages:
-    """The learned languages, the most frequent first, and their shared filter."""
+    """The learned languages, the most frequent first, and their shared filter.
+
+    ``masks`` has a row of slots for each part.
+    """
 
     names: list[str]
     masks: np.ndarray
 
     def false_positives(self) -> np.ndarray:
         """Share of unknown n-grams that each language's filter lets pass."""
-        bits = np.arange(len(self.names), dtype=np.uint64)
-        return np.array([((self.masks >> b) & np.uint64(1)).mean() ** 2 for b in bits])
+        places = (divmod(number, PART) for number in range(len(self.names)))
+        return np.array([(self.masks[part] >> np.uint64(bit) & np.uint64(1)).mean() ** 2 for part, bit in places])
 
 
 def learn(labelled: DataFrame) -> Languages:
@@ -80,23 +84,21 @@ def learn(labelled: DataFrame) -> Languages:
     Rows without a language are ignored.  The sample is a fixed choice by hash.
     """
     labelled = labelled.where("lang IS NOT NULL").select("doc_id", F.col("lang").cast("string"), "text")
-    counted = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES + 1).collect()
+    counted = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     names = [row["lang"] for row in counted]
-    if len(names) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages")
+    numbers = {name: number for number, name in enumerate(names)}
     # Only about twice SAMPLE documents of a language are ranked, however frequent it is.
-    share = F.lit(0.0)
-    for row in counted:
-        share = F.when(F.col("lang") == row["lang"], 2 * SAMPLE / row["count"]).otherwise(share)
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) < share * (1 << 30)
+    shares = [(row["lang"], 2 * SAMPLE / row["count"]) for row in counted]
+    shares = labelled.sparkSession.createDataFrame(shares, "lang string, share double")
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) < F.col("share") * (1 << 30)
     place = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.where(drawn).select("doc_id", "lang").withColumn("place", F.row_number().over(place))
+    chosen = labelled.select("doc_id", "lang").join(F.broadcast(shares), "lang").where(drawn).withColumn("place", F.row_number().over(place))
     chosen = chosen.where(F.col("place") <= SAMPLE).select("doc_id", "lang").distinct()
     sample = labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            number = np.array([names.index(x) for x in batch.column(0).to_pylist()], np.uint64)
+            number = np.array([numbers[x] for x in batch.column(0).to_pylist()], np.uint64)
             for first, end, data, offsets in text_chunks(batch.column(1)):
                 owner, values = grams(data, offsets)
                 keys, n = np.unique(number[first:end][owner] << np.uint64(8 * GRAM) | values, return_counts=True)
@@ -107,9 +109,10 @@ def learn(labelled: DataFrame) -> Languages:
     totals = counts.groupBy("number").agg((F.sum("n") * LEAST_SHARE).alias("least"))
     used = counts.join(F.broadcast(totals), "number").where("n >= least").select("key").toArrow()
     keys = used["key"].to_numpy().astype(np.uint64)
-    masks = np.zeros(SLOTS, np.uint64)
+    masks = np.zeros((-(-len(names) // PART), SLOTS), np.uint64)
+    part, bit = np.divmod(keys >> np.uint64(8 * GRAM), np.uint64(PART))
     for slots in _slots(keys & np.uint64((1 << 8 * GRAM) - 1)):
-        np.bitwise_or.at(masks, slots, np.uint64(1) << (keys >> np.uint64(8 * GRAM)))
+        np.bitwise_or.at(masks, (part, slots), np.uint64(1) << bit)
     return Languages(names, masks)
 
 
@@ -129,11 +132,13 @@ def identify(documents: DataFrame, languages: Languages) -> DataFrame:
                 size = end - first
                 owner, values = grams(data, offsets)
                 one, two = _slots(values)
-                found = masks[one] & masks[two]
                 bounds = np.searchsorted(owner, np.arange(size + 1))
                 counts = np.zeros((size, len(names)))
                 for number in range(len(names)):
-                    hits = np.cumsum(found >> np.uint64(number) & np.uint64(1), dtype=np.int64)
+                    part, bit = divmod(number, PART)
+                    if bit == 0:
+                        found = masks[part][one] & masks[part][two]
+                    hits = np.cumsum(found >> np.uint64(bit) & np.uint64(1), dtype=np.int64)
                     hits = np.diff(np.concatenate([[0], hits])[bounds])
                     counts[:, number] = (hits - np.diff(bounds) * passing[number]) / max(1 - passing[number], 1e-9)
                 counts = np.maximum(counts, 0)

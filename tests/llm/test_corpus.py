@@ -206,6 +206,15 @@ def test_language_on_held_out_texts(spark, documents):
     assert odd[0] == odd[1] == odd[2] == "und" != odd[3]
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    schema = "doc_id long, text string, lang string"
+    words = ["".join(DRAW.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(1300)]
+    texts = [(i, " ".join(DRAW.choices(words[i % 130 :: 130], k=60)), f"l{i % 130}") for i in range(520)]
+    learned = language.learn(spark.createDataFrame(texts[:390], schema))
+    rows = language.identify(spark.createDataFrame(texts[390:], schema), learned).collect()
+    assert len(rows) == 130 and all(r.lang_pred == texts[r.doc_id][2] for r in rows)
+
+
 @pytest.mark.parametrize(
     "job",
     [
