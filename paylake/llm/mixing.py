@@ -160,22 +160,29 @@ def plan_mix(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
 def mixed_documents(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The mix as documents, with the columns of ``documents``.
 
-    One row for each pass over a source in which a text was drawn; its ``text``
-    is the drawn blocks' words in their order, with the white space after each.
+    One row for each unbroken run of words that a pass over a source drew from
+    a text, with the white space after each word; no row spans a gap.
     """
     row = f"_row_{uuid.uuid4().hex}"
     texts = numbered(documents, row)
     rows, sources = _sized(texts, F.col(row), mix)
     drawn = draw_pieces(rows, sources, mix).groupBy(F.col("row").alias(row), "pass")
-    drawn = drawn.agg(F.array_sort(F.collect_list(F.struct("start", "length"))).alias("_pieces")).drop("pass")
+    piece = F.struct("start", (F.col("start") + F.col("length")).alias("stop"))
+    drawn = drawn.agg(F.array_sort(F.collect_list(piece)).alias("_pieces")).drop("pass")
+    pieces = F.col("_pieces")
+    firsts = F.filter(pieces, lambda p, i: ~F.get(pieces, i - 1)["stop"].eqNullSafe(p["start"]))
+    lasts = F.filter(pieces, lambda p, i: ~F.get(pieces, i + 1)["start"].eqNullSafe(p["stop"]))
+    runs = F.zip_with(firsts, lasts, lambda a, b: F.struct(a["start"].alias("start"), b["stop"].alias("stop")))
+    drawn = drawn.select(row, runs.alias("_runs"))
     words = F.split(F.regexp_replace(F.col("text").cast("string"), r"^[ \t-\r]+", ""), r"(?<=[ \t-\r])(?=[^ \t-\r])")
 
-    def drawn_text(all_words: Column) -> Column:
-        piece = lambda p: F.array_join(F.slice(all_words, (p["start"] + 1).cast("int"), p["length"].cast("int")), "")
-        return F.array_join(F.transform("_pieces", piece), "")
+    def drawn_texts(all_words: Column) -> Column:
+        length = lambda run: (run["stop"] - run["start"]).cast("int")
+        text = lambda run: F.array_join(F.slice(all_words, (run["start"] + 1).cast("int"), length(run)), "")
+        return F.transform("_runs", text)
 
     # A list of one binds the words to a name, so they are split once a text.
-    mixed = texts.join(drawn, row).withColumn("text", F.get(F.transform(F.array(words), drawn_text), 0))
+    mixed = texts.join(drawn, row).withColumn("text", F.explode(F.get(F.transform(F.array(words), drawn_texts), 0)))
     if "n_chars" in documents.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return mixed.select(*documents.columns)

@@ -178,6 +178,13 @@ def test_mix_meets_targets(documents):
     assert mixing.mixed_documents(documents).columns == documents.columns
 
 
+def test_mixed_texts_span_no_gap(spark):
+    texts = [(i, " ".join(f"{i}:{k}" for k in range(5000)), "s") for i in range(2)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(texts, "doc_id long, text string, source string")).collect()
+    assert sum(len(r.text.split()) for r in mixed) == 15000
+    assert all(r.text.strip() in texts[r.doc_id][1] for r in mixed)
+
+
 def test_embeddings_match_brute_force(spark):
     base = [[DRAW.gauss(0, 1) for _ in range(16)] for _ in range(30)]
     near = [[x + DRAW.gauss(0, 0.05) for x in v] for v in base[:10]]
