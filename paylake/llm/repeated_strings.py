@@ -12,6 +12,10 @@ and all occurrences of the maximal repeat are known.
 Anchors whose whole surroundings recur are settled by hash alone, and one of
 them stands for all, so copies cost next to nothing and the bytes that travel
 are those around the ends of repeats.
+
+A half that very many different surroundings share would make one task sort all
+of them.  There the strings around each anchor are counted by hash instead,
+which spreads over all tasks and finds the same repeats.
 """
 
 from __future__ import annotations
@@ -31,8 +35,11 @@ LENGTH = 200
 GRAM = 16
 BEFORE = LENGTH - GRAM  # bytes before an anchor that a string around it can reach
 HALF = BEFORE // 2  # equal strings around an anchor share so many bytes on one side at least
+# Surroundings that share a half are sorted in one task up to this number.
+CROWD = 10_000
 
 ANCHOR_SCHEMA = "row long, pos long, around long, left long, right long"
+CONTEXT_SCHEMA = "row long, pos long, key long, settled boolean, after binary, before binary, is_left boolean"
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -94,15 +101,15 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each wanted anchor; those before it in reverse."""
+    """The bytes before each wanted anchor, and those from it on."""
     for batch in batches:
         out: list[tuple] = []
         for row, text, wanted in zip(*batch.columns):
             text = text.as_buffer().to_pybytes()
             for item in wanted.as_py():
                 at = item["pos"]
-                before = text[max(0, at - BEFORE) : at][::-1]
-                out.append((row.as_py(), at, item["key"], item["settled"], text[at : at + LENGTH], before))
+                before = text[max(0, at - BEFORE) : at]
+                out.append((row.as_py(), at, item["key"], item["settled"], text[at : at + LENGTH], before, item["is_left"]))
             if len(out) > 5000:
                 yield _context_batch(out)
                 out = []
@@ -111,8 +118,8 @@ def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _context_batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()]
-    names = ["row", "pos", "key", "settled", "after", "before"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.bool_()]
+    names = ["row", "pos", "key", "settled", "after", "before", "is_left"]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
 
@@ -174,7 +181,7 @@ def _repeat_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans around the anchors that aren't settled; rows come sorted by key and suffix."""
 
     def spans(group: list[tuple]) -> list[tuple[int, int, int]]:
-        found = maximal_repeats([x[4] for x in group], [x[5] for x in group])
+        found = maximal_repeats([x[4] for x in group], [x[5][::-1] for x in group])
         return [(x[0], x[1] - b, x[1] + o) for x, (b, o) in zip(group, found) if o and not x[3]]
 
     group: list[tuple] = []
@@ -214,7 +221,29 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def _crowded_spans(contexts: DataFrame) -> DataFrame:
+    """Spans around the anchors that aren't settled, by counting strings.
+
+    A string is told by its bytes and the anchor's place in it, so strings with
+    several anchors count once for each.  All strings around one anchor overlap
+    there, so the outermost repeated ones bound its span.
+    """
+    before, after = F.length("before"), F.length("after")
+    # Strings with all of the left half start at least HALF bytes before the anchor, the others at most.
+    least = F.greatest(F.when(F.col("is_left"), HALF).otherwise(0), LENGTH - after)
+    most = F.least(F.when(F.col("is_left"), BEFORE).otherwise(HALF), before)
+    reach = F.explode(F.when(least <= most, F.sequence(least, most))).alias("reach")
+    strings = contexts.select("*", reach)
+    string = F.concat("before", "after").substr(before - F.col("reach") + 1, F.lit(LENGTH))
+    strings = strings.select("row", "pos", "settled", "key", "reach", F.xxhash64(string).alias("string"))
+    same = ["key", "reach", "string"]
+    repeated = strings.groupBy(*same).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    spans = strings.where("NOT settled").join(repeated, same).groupBy("row", "pos")
+    spans = spans.agg(F.max("reach").alias("most"), F.min("reach").alias("least"))
+    return spans.select("row", (F.col("pos") - F.col("most")).alias("start"), (F.col("pos") - F.col("least") + LENGTH).alias("stop"))
+
+
+def remove_repeats(documents: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Cut every byte covered by a 200-byte string that also starts elsewhere.
 
     ``documents`` needs ``doc_id`` (integer) and ``text``; other columns are
@@ -222,6 +251,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     all occurrences go, the first one too.  Returns one row per input row:
     doc_id, n_bytes, n_removed, n_spans (separate removed runs) and kept (the
     remaining bytes; a cut may split a character).  A null text is empty.
+    ``crowd`` bounds what one task sorts and doesn't change the result.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     texts = numbered(documents.select(F.col("doc_id").cast("long"), text), "row")
@@ -231,16 +261,22 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     alike = alike.select(F.when(F.col("settled"), F.col("around")).alias("around"), "settled", "one.*")
     alike = stored(alike, "surroundings")
 
-    sides = alike.select("row", "pos", "settled", F.explode(F.array_compact(F.array("left", "right"))).alias("key"))
+    sides = alike.select("row", "pos", "settled", F.posexplode(F.array("left", "right")).alias("side", "key"))
+    sides = sides.where("key IS NOT NULL").withColumn("is_left", F.col("side") == 0)
     shared = sides.groupBy("key").agg(F.count("*").alias("n"), F.bool_and("settled").alias("done"))
-    wanted = sides.join(shared.where("n > 1 AND NOT done").select("key"), "key")
-    wanted = wanted.groupBy("row").agg(F.collect_list(F.struct("pos", "key", "settled")).alias("wanted"))
-    contexts = texts.join(wanted, "row").select("row", F.col("text").cast("binary"), "wanted")
-    contexts = contexts.mapInArrow(
-        _context_rows, "row long, pos long, key long, settled boolean, after binary, before binary"
-    )
-    ends = contexts.repartition("key").sortWithinPartitions("key", "after")
+    shared = stored(shared.where("n > 1 AND NOT done").select("key", "n"), "shared-sides")
+
+    def contexts(keys: DataFrame) -> DataFrame:
+        wanted = sides.join(keys.select("key"), "key").groupBy("row")
+        wanted = wanted.agg(F.collect_list(F.struct("pos", "key", "settled", "is_left")).alias("wanted"))
+        rows = texts.join(wanted, "row").select("row", F.col("text").cast("binary"), "wanted")
+        return rows.mapInArrow(_context_rows, CONTEXT_SCHEMA)
+
+    ends = contexts(shared.where(F.col("n") <= crowd)).repartition("key").sortWithinPartitions("key", "after")
     ends = ends.mapInArrow(_repeat_rows, "row long, start long, stop long")
+    crowded = shared.where(F.col("n") > crowd)
+    if not crowded.isEmpty():
+        ends = ends.union(_crowded_spans(stored(contexts(crowded), "crowded-surroundings")))
     whole = found.join(alike.where("settled").select("around"), "around")
     whole = whole.select("row", (F.col("pos") - BEFORE).alias("start"), (F.col("pos") + LENGTH).alias("stop"))
     spans = whole.union(ends).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))

@@ -86,7 +86,8 @@ def test_near_duplicates_match_brute_force(documents):
             assert row.kept == (row.component_id == row.doc_id)
 
 
-def test_repeated_strings_match_brute_force(documents):
+@pytest.mark.parametrize("crowd", [repeated_strings.CROWD, 3, 1])
+def test_repeated_strings_match_brute_force(documents, crowd):
     texts = [(t or "").encode() for _, t in all_texts(documents)]
     counts = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
     want = Counter()
@@ -96,7 +97,7 @@ def test_repeated_strings_match_brute_force(documents):
             if counts[text[i : i + 200]] > 1:
                 gone.update(range(i, i + 200))
         want[hashlib.sha256(bytes(b for i, b in enumerate(text) if i not in gone)).hexdigest(), len(gone)] += 1
-    found = repeated_strings.remove_repeats(documents).collect()
+    found = repeated_strings.remove_repeats(documents, crowd).collect()
     assert Counter((hashlib.sha256(r.kept).hexdigest(), r.n_removed) for r in found) == want
 
 
