@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from paylake.sources.tables import storage_root
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, options: dict[str, str | int] | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
+    ``options`` go to the Parquet writer.
+
     This cuts the lineage: work done so far survives lost executors and is
     not repeated, and the planner knows the size of what was written.
     """
     spark = df.sparkSession
     path = f"{storage_root(spark).rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(compression="zstd", **(options or {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -23,6 +23,10 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+# Bytes between terms, which are runs of ASCII letters and digits and of all
+# characters beyond ASCII.
+NOT_TERM = np.ones(256, bool)
+NOT_TERM[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -71,25 +75,41 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
         first = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the lower-cased words, and where each text's words start.
+def word_spans(data: np.ndarray, offsets: np.ndarray, outside: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of all texts start and end in ``data``.
 
-    The words of text i are ``hashes[bounds[i]:bounds[i + 1]]``.
+    ``outside`` says of every byte value whether it separates words.
     """
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~_IS_SPACE[data]
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    inside = ~outside[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = inside.copy()
     starts[1:] &= ~inside[:-1] | edge[1:-1]
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | edge[1:-1]
-    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, folded: bool = True) -> np.ndarray:
+    """64-bit hashes of the given spans of ``data``, A-Z lower-cased if ``folded``."""
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[_LOWER[data]] * powers(_BASE, len(data)), out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * powers(_BASE_INVERSE, len(data))[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    np.cumsum(_BYTE_VALUE[_LOWER[data] if folded else data] * powers(_BASE, len(data)), out=total[1:])
+    return mix((total[ends] - total[starts]) * powers(_BASE_INVERSE, len(data))[starts])
+
+
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, outside: np.ndarray = _IS_SPACE
+) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the lower-cased words, and where each text's words start.
+
+    The words of text i are ``hashes[bounds[i]:bounds[i + 1]]``.
+    """
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    starts, ends = word_spans(data, offsets, outside)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
