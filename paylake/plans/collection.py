@@ -26,12 +26,15 @@ from paylake.plans.merchants import (
     type_report_of,
 )
 from paylake.sources.readers import read_inbox, read_merchants
+from paylake.sources.retention import remove_replaced
 from paylake.sources.schemas import MERCHANT_BODY_SCHEMA, MERCHANT_COLUMNS, MERCHANT_SCHEMA
 from paylake.sources.tables import (
     DEFAULT_NAMESPACE,
     cluster_by_partition,
     empty_table,
     ensure_namespace,
+    new_folder,
+    point_partitioned,
     publish_table,
     storage_root,
     table_exists,
@@ -214,20 +217,18 @@ def merchant_snapshot_export(
     nested values intact, and report documents per partition read back.
 
     Each export goes to a new folder under ``export_root`` (default: the
-    shared storage folder); the catalog table ``<namespace>.merchant_snapshot``
-    is then pointed at it, replacing the earlier export without deleting
-    its files.
+    shared storage folder).  The catalog table ``<namespace>.merchant_snapshot``
+    is then pointed at it, and the export before it removed if this run wrote
+    it, so readers find a whole export at any time.
     """
     docs = read_merchants(spark, data_dir)
     root = export_root or f"{storage_root(spark).rstrip('/')}/exports"
-    folder = f"{root.rstrip('/')}/merchant_snapshot/v-{uuid.uuid4().hex}"
+    folder = new_folder(root.rstrip("/"), "merchant_snapshot", f"v-{uuid.uuid4().hex}")
     clustered = cluster_by_partition(docs, ["merchant_type"])
     clustered.write.mode("errorifexists").partitionBy("merchant_type").parquet(folder)
     ensure_namespace(spark, namespace)
-    table = f"{namespace}.merchant_snapshot"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    point_partitioned(spark, f"{namespace}.merchant_snapshot", folder)
+    remove_replaced(spark)
     back = spark.read.schema(MERCHANT_SCHEMA).option("basePath", folder).parquet(folder)
     return back.groupBy("merchant_type").agg(F.count(F.lit(1)).alias("doc_count"))
 

@@ -14,6 +14,7 @@ extra pass over the data is needed to report them.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +29,13 @@ from paylake.functions.payments import (
     valid_time,
 )
 from paylake.operators.cleaning import to_silver
+from paylake.operators.documents import delete_matching
 from paylake.operators.joins import bounded_side
 from paylake.plans import payment_reports as _reports
 from paylake.plans import sqltext as _silver_sql
 from paylake.plans.payment_reports import commission_by_hour_report, latest_versions, top_districts_report
-from paylake.sources.readers import read_districts, read_payments
+from paylake.sources.readers import read_districts, read_merchants, read_payments
+from paylake.sources.retention import remove_replaced, stored_rows
 from paylake.sources.schemas import PAYMENT_COLUMNS, SILVER_COLUMNS
 from paylake.sources.tables import (
     DEFAULT_NAMESPACE,
@@ -142,6 +145,67 @@ def medallion_refresh(spark: SparkSession, data_dir: str, namespace: str = DEFAU
     return counts
 
 
+# ---------------------------------------------------------------- erasure and clean-up
+
+
+def _accounted(spark: SparkSession, namespace: str) -> dict[str, int]:
+    """Payments that each stored table accounts for: its rows, or the counts in gold."""
+    found = {}
+    for table in (BRONZE, SILVER):
+        found[table] = spark.table(_name(namespace, table)).count()
+    for table in (GOLD_TOP_DISTRICTS, GOLD_COMMISSION_BY_HOUR):
+        found[table] = spark.table(_name(namespace, table)).agg(F.sum("txn_count")).first()[0] or 0
+    return found
+
+
+def erase_payers(spark: SparkSession, payer_ids: Sequence[str], namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Erase payers from the four stored payment tables.
+
+    Their rows leave bronze and silver (each rewritten only if it holds any),
+    both gold tables are made anew from silver, and the files that held them are
+    removed as far as this run has written them; older versions of earlier runs
+    are left to the storage's lifecycle rules.  Every table is replaced as a
+    whole and the steps look at what is stored, so after a stop at any point
+    another call finishes the work.  Returns, per table, the payments accounted
+    for before and after this call.
+    """
+    before = _accounted(spark, namespace)
+    theirs = F.col("payer_id").isin(list(payer_ids))
+    for table in (BRONZE, SILVER):
+        rows = spark.table(_name(namespace, table))
+        if not rows.where(theirs).isEmpty():
+            publish_table(spark, delete_matching(rows, theirs), _name(namespace, table))
+    store_gold(spark, namespace)
+    remove_replaced(spark)
+    after = _accounted(spark, namespace)
+    rows = [(table, before[table], after[table]) for table in before]
+    return spark.createDataFrame(rows, "table_name string, txn_before long, txn_after long")
+
+
+def payer_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    payer_ids: Sequence[str] = ("USR0000000001", "USR0000000002"),
+    namespace: str = DEFAULT_NAMESPACE,
+) -> DataFrame:
+    """Build the four payment tables from the feed, then erase ``payer_ids`` from them."""
+    medallion_refresh(spark, data_dir, namespace)
+    return erase_payers(spark, payer_ids, namespace)
+
+
+def replaced_data_cleanup(spark: SparkSession, data_dir: str, namespace: str = "wallet_cleanup") -> DataFrame:
+    """Store the payment feed and the merchant documents twice, then remove the
+    versions that no table uses; what is left, counted in storage."""
+    ensure_namespace(spark, namespace)
+    tables = {BRONZE: read_payments(spark, data_dir), "merchants": read_merchants(spark, data_dir)}
+    for _ in range(2):
+        for table, rows in tables.items():
+            publish_table(spark, rows, _name(namespace, table))
+    remove_replaced(spark)
+    bronze, merchants = (stored_rows(spark, _name(namespace, table)) for table in tables)
+    return bronze.unionByName(merchants)
+
+
 # ---------------------------------------------------------------- validation
 
 
@@ -302,6 +366,10 @@ BRONZE_QUARANTINE_SQL = (
     "WHEN NOT EXISTS (SELECT 1 FROM district_ref d WHERE d.district = p.district) THEN 'unknown_district' "
     "END AS reason FROM payment_txns p) WHERE reason IS NOT NULL"
 )
+REPLACED_DATA_CLEANUP_SQL = (
+    "SELECT 'bronze' AS table_name, count(*) AS row_count, count(*) AS stored_rows FROM payment_txns "
+    "UNION ALL SELECT 'merchants', count(*), count(*) FROM merchant_docs"
+)
 DAILY_INCREMENTAL_REFRESH_SQL = _SILVER_CTE + "SELECT * FROM silver WHERE txn_date = '2025-03-15'"
 SILVER_UPSERT_MERGE_SQL = (
     f"WITH latest AS ({_reports.LATEST_TXN_VERSION_SQL}) "

@@ -9,9 +9,10 @@ Publishing a table never drops it first.  Each write goes to a fresh version
 folder ``<table>/v-<uuid>``; only after the write has committed does the
 catalog entry move to it (``ALTER TABLE ... SET LOCATION``).  A failed or
 interrupted write therefore leaves the previous version readable, and a rerun
-simply publishes another version.  Earlier version folders are kept: the
-engine never deletes data it did not create in the same run, so retention is
-left to the storage's own lifecycle rules.
+simply publishes another version.  Earlier version folders stay until
+``remove_replaced`` in ``paylake.sources.retention`` is called; it only removes
+what this run wrote, so folders of earlier runs are left to the storage's own
+lifecycle rules.
 """
 
 from __future__ import annotations
@@ -26,6 +27,26 @@ from pyspark.sql import types as T
 
 DEFAULT_NAMESPACE = "wallet"
 
+# Every folder that this run has written, or begun to write, table data into.
+_written: set[str] = set()
+
+
+def new_folder(*parts: str) -> str:
+    """A path for table data, remembered as written by this run."""
+    path = _join(*parts)
+    _written.add(path)
+    return path
+
+
+def written_folders() -> set[str]:
+    """The folders that this run has written table data into."""
+    return set(_written)
+
+
+def forget_folder(path: str) -> None:
+    """Stop remembering a folder that is gone."""
+    _written.discard(path)
+
 
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for tables, checkpoints and exports.
@@ -112,7 +133,7 @@ def new_version_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused version folder for table ``namespace.table``."""
     namespace, table = name.split(".", 1)
     ensure_namespace(spark, namespace)
-    return _join(_location_of(spark, namespace), table, f"v-{uuid.uuid4().hex}")
+    return new_folder(_location_of(spark, namespace), table, f"v-{uuid.uuid4().hex}")
 
 
 def point_table(spark: SparkSession, name: str, location: str, schema: T.StructType) -> DataFrame:
@@ -233,7 +254,7 @@ def create_partitioned(spark: SparkSession, df: DataFrame, name: str, partition_
     namespace, table = name.split(".", 1)
     ensure_namespace(spark, namespace)
     ordered = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
-    location = _join(_location_of(spark, namespace), table, f"p-{uuid.uuid4().hex}")
+    location = new_folder(_location_of(spark, namespace), table, f"p-{uuid.uuid4().hex}")
     cluster_by_partition(ordered, partition_by).write.partitionBy(*partition_by).parquet(location)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered.schema.fields)
     staging = f"{namespace}._staging_{uuid.uuid4().hex}"
@@ -247,6 +268,26 @@ def create_partitioned(spark: SparkSession, df: DataFrame, name: str, partition_
     return spark.table(name)
 
 
+def point_partitioned(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Make table ``name`` read a committed export in ``folder``, with the
+    partitions found there.
+
+    The new entry is complete before it takes the name over: the old one steps
+    aside by a rename, so the name is free for no longer than that takes.
+    """
+    namespace = name.split(".", 1)[0]
+    staging, old = (f"{namespace}._staging_{uuid.uuid4().hex}" for _ in range(2))
+    spark.sql(f"CREATE TABLE {_quote(staging)} USING parquet LOCATION {_sql_text(folder)}")
+    spark.sql(f"ALTER TABLE {_quote(staging)} RECOVER PARTITIONS")
+    replaced = table_exists(spark, name)
+    if replaced:
+        spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(old)}")
+    spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
+    if replaced:
+        spark.sql(f"DROP TABLE {_quote(old)}")
+    return spark.table(name)
+
+
 def overwrite_partition(spark: SparkSession, df: DataFrame, name: str, column: str, value: str) -> DataFrame:
     """Replace the one partition ``column = value`` of a partitioned table
     with the rows of ``df`` (which must all carry that value).
@@ -258,7 +299,7 @@ def overwrite_partition(spark: SparkSession, df: DataFrame, name: str, column: s
     """
     namespace, table = name.split(".", 1)
     data_cols = [c for c in spark.table(name).columns if c != column]
-    folder = _join(_location_of(spark, namespace), table, f"v-{uuid.uuid4().hex}", f"{column}={value}")
+    folder = _join(new_folder(_location_of(spark, namespace), table, f"v-{uuid.uuid4().hex}"), f"{column}={value}")
     df.select(*data_cols).write.mode("errorifexists").parquet(folder)
     spec = f"PARTITION (`{column}` = {_sql_text(value)})"
     spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS {spec} LOCATION {_sql_text(folder)}")
@@ -280,7 +321,7 @@ def replace_partitions(spark: SparkSession, df: DataFrame, name: str, column: st
         return spark.table(name)
     namespace, table = name.split(".", 1)
     data_cols = [c for c in spark.table(name).columns if c != column]
-    folder = _join(_location_of(spark, namespace), table, f"v-{uuid.uuid4().hex}")
+    folder = new_folder(_location_of(spark, namespace), table, f"v-{uuid.uuid4().hex}")
     written = Observation(f"partitions_{uuid.uuid4().hex}")
     rows = df.select(*data_cols, column).observe(written, F.collect_set(F.col(column)).alias("values"))
     cluster_by_partition(rows, [column]).write.mode("errorifexists").partitionBy(column).parquet(folder)
