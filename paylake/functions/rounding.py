@@ -22,6 +22,14 @@ from pyspark.sql import functions as F
 _DEC = "decimal(38,0)"
 
 
+def cents(x: Column) -> Column:
+    """A money amount with two decimals as a whole number of cents (BIGINT).
+
+    Sums of cents are exact, so they don't depend on the order of adding.
+    """
+    return F.floor(x * 100 + 0.5)
+
+
 def _pow2_decimal(k: Column) -> Column:
     """2^k as an exact DECIMAL(38,0), for 0 <= k <= 124."""
     one = F.lit(1).cast("bigint")

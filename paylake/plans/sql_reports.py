@@ -91,3 +91,47 @@ def top_districts_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def commission_by_hour_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """``commission_by_hour_sql`` over the silver payments of the feed."""
     return commission_by_hour_sql(spark, silver_frame(spark, data_dir))
+
+
+# The name under which silver payments are offered to SQL users.
+SILVER_VIEW = "silver_payments"
+
+COHORT_RETENTION_TEXT = """
+WITH active AS (
+    SELECT DISTINCT payer_id, SUBSTRING(txn_date, 1, 7) AS active_month FROM silver_payments
+),
+cohorts AS (
+    SELECT active_month, MIN(active_month) OVER (PARTITION BY payer_id) AS cohort_month FROM active
+),
+counted AS (
+    SELECT cohort_month, active_month, COUNT(*) AS active_payers FROM cohorts GROUP BY cohort_month, active_month
+)
+SELECT cohort_month, active_month,
+       FIRST_VALUE(active_payers) OVER (PARTITION BY cohort_month ORDER BY active_month) AS cohort_size,
+       active_payers,
+       active_payers / FIRST_VALUE(active_payers) OVER (PARTITION BY cohort_month ORDER BY active_month) AS retention_rate
+FROM counted
+"""
+
+
+def payer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many payers stay active in the months after their first payment.
+
+    Offers the clean payments as the view ``silver_payments``, which stays
+    available for further SQL, and asks COHORT_RETENTION_TEXT over it.  One row
+    per month of first payment and month with activity of those payers; in the
+    first month all of them are active.  Rows are reduced to one per payer and
+    month before anything else, so repeated payments cost and change nothing.
+    """
+    silver_frame(spark, data_dir).createOrReplaceTempView(SILVER_VIEW)
+    return spark.sql(COHORT_RETENTION_TEXT)
+
+
+PAYER_COHORT_RETENTION_SQL = """
+WITH silver AS (SELECT payer_id, txn_date[1:7] AS month FROM payment_txns WHERE status = 'completed' AND amount > 0),
+first AS (SELECT payer_id, min(month) AS cohort_month FROM silver GROUP BY payer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM first GROUP BY cohort_month)
+SELECT cohort_month, month AS active_month, any_value(cohort_size) AS cohort_size,
+    count(DISTINCT payer_id) AS active_payers, count(DISTINCT payer_id) / any_value(cohort_size) AS retention_rate
+FROM silver JOIN first USING (payer_id) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month
+"""

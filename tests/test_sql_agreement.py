@@ -20,6 +20,8 @@ MODULES = [
     "paylake.plans.medallion",
     "paylake.plans.collection",
     "paylake.plans.inbox",
+    "paylake.plans.settlement",
+    "paylake.plans.sql_reports",
     "paylake.streaming.jobs",
 ]
 
