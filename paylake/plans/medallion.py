@@ -28,13 +28,14 @@ from paylake.functions.payments import (
     valid_date,
     valid_time,
 )
-from paylake.operators.cleaning import to_silver
+from paylake.operators.cleaning import silver_rows, to_silver, with_silver_columns
 from paylake.operators.documents import delete_matching
 from paylake.operators.joins import bounded_side
+from paylake.operators.newest import merge_newest
 from paylake.plans import payment_reports as _reports
 from paylake.plans import sqltext as _silver_sql
-from paylake.plans.payment_reports import commission_by_hour_report, latest_versions, top_districts_report
-from paylake.sources.readers import read_districts, read_merchants, read_payments
+from paylake.plans.payment_reports import commission_by_hour_report, top_districts_report
+from paylake.sources.readers import feed_key, read_districts, read_merchants, read_payments
 from paylake.sources.retention import remove_replaced, stored_rows
 from paylake.sources.schemas import PAYMENT_COLUMNS, SILVER_COLUMNS
 from paylake.sources.tables import (
@@ -42,7 +43,6 @@ from paylake.sources.tables import (
     ensure_namespace,
     create_partitioned,
     overwrite_partition,
-    publish_bucketed,
     publish_split,
     publish_table,
     table_exists,
@@ -280,40 +280,17 @@ def daily_incremental_refresh(
 # ---------------------------------------------------------------- upsert merge
 
 
-# Buckets of the latest-version table; size them so one bucket file holds
-# a few hundred megabytes at the expected table size.
-LATEST_BUCKETS = 16
-
-
-def merge_latest(spark: SparkSession, batch: DataFrame, name: str, buckets: int = LATEST_BUCKETS) -> DataFrame:
-    """Merge a batch of raw payment versions into the latest-version table.
+def merge_silver(
+    spark: SparkSession, batch: DataFrame, name: str, rules: SilverRules = DEFAULT_RULES
+) -> DataFrame:
+    """Merge raw payment versions into table ``name`` by txn_id; its silver rows.
 
-    The table keeps, per txn_id, the newest version seen so far, clean or
-    not, so the outcome depends only on the set of versions merged: batch
-    order, batch splits and replays change nothing.  The batch is reduced to
-    its newest version per id before the full outer join.  The table is
-    bucketed by txn_id, so only the batch is shuffled for the join; the
-    stored side is read bucket by bucket and written back the same way.
+    The table keeps the newest version of every payment with the silver columns,
+    clean or not: an id whose newest version is no longer clean is absent from
+    silver, and an older clean version that comes late stays out.
     """
-    newest = latest_versions(batch.select(*PAYMENT_COLUMNS)).select(*PAYMENT_COLUMNS)
-    if not table_exists(spark, name):
-        return publish_bucketed(spark, newest, name, "txn_id", buckets)
-    current = spark.table(name).select(*PAYMENT_COLUMNS)
-    a, b = current.alias("a"), newest.alias("b")
-    joined = a.join(b, F.col("a.txn_id") == F.col("b.txn_id"), "full_outer")
-    take_b = F.col("a.txn_id").isNull() | (
-        F.col("b.txn_id").isNotNull() & (F.col("b.ingested_at") > F.col("a.ingested_at"))
-    )
-    merged = joined.select(
-        *[F.when(take_b, F.col(f"b.{c}")).otherwise(F.col(f"a.{c}")).alias(c) for c in PAYMENT_COLUMNS]
-    )
-    return publish_bucketed(spark, merged, name, "txn_id", buckets)
-
-
-def silver_from_latest(latest: DataFrame, rules: SilverRules = DEFAULT_RULES) -> DataFrame:
-    """Silver rows of the latest-version table: ids whose newest version is
-    no longer clean are absent."""
-    return to_silver(latest, rules)
+    stored = merge_newest(spark, with_silver_columns(batch.select(*PAYMENT_COLUMNS), rules), name)
+    return silver_rows(stored, rules).select(*SILVER_COLUMNS)
 
 
 def silver_upsert_merge(
@@ -321,23 +298,26 @@ def silver_upsert_merge(
     data_dir: str,
     namespace: str = DEFAULT_NAMESPACE,
     batches: int = 1,
+    table: str | None = None,
 ) -> DataFrame:
     """Maintain silver by merging each payment's newest version by id.
 
-    The feed is merged in ``batches`` slices (split by a hash of the row),
-    then silver is published from the latest-version table.  Any split, in
-    any order, gives the same silver rows.
+    The feed is merged in ``batches`` slices (split by a hash of the row) into
+    the stored table, which later calls go on from.  Any split, in any order,
+    gives the same silver rows.  Each feed folder has a table of its own unless
+    ``table`` names one; the view ``silver_merged`` shows the silver rows of the
+    one merged last.
     """
     ensure_namespace(spark, namespace)
-    latest_name = _name(namespace, "payments_latest")
+    name = table or f"{namespace}.payments_newest_{feed_key(data_dir)}"
     feed = read_payments(spark, data_dir)
-    if table_exists(spark, latest_name):
-        spark.sql(f"DROP TABLE {latest_name}")
     for i in range(batches):
         part = feed.where(F.pmod(F.xxhash64(*PAYMENT_COLUMNS), F.lit(batches)) == i) if batches > 1 else feed
-        merge_latest(spark, part, latest_name)
-    silver = silver_from_latest(spark.table(latest_name))
-    return publish_table(spark, silver, _name(namespace, "silver_merged"))
+        silver = merge_silver(spark, part, name)
+    columns = ", ".join(SILVER_COLUMNS)
+    clean = f"status = '{DEFAULT_RULES.kept_status}' AND amount > 0"
+    spark.sql(f"CREATE OR REPLACE VIEW {namespace}.silver_merged AS SELECT {columns} FROM {name} WHERE {clean}")
+    return silver
 
 
 # ---------------------------------------------------------------- expected-result SQL

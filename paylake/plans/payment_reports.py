@@ -37,6 +37,7 @@ from paylake.operators.aggregates import (
 )
 from paylake.operators.cleaning import cleaning_counts, to_silver
 from paylake.operators.joins import bounded_side
+from paylake.operators.newest import latest_versions
 from paylake.plans.sqltext import COMMISSION, PEAK, SILVER, TIER, round_exact
 from paylake.sources.readers import read_districts, read_payments
 from paylake.sources.schemas import PAYMENT_COLUMNS
@@ -708,18 +709,6 @@ def txn_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 TXN_EXACT_DEDUP_SQL = "SELECT DISTINCT * FROM payment_txns"
 
 
-def latest_versions(feed: DataFrame) -> DataFrame:
-    """The newest version of each payment by publication time.
-
-    A ``row_number`` over (txn_id, newest first) filtered to 1 is planned as
-    a partial group limit before the shuffle and a final one after it, so
-    each task forwards one row per id.  Rows sharing id and publication time
-    are identical, so whichever of them is kept gives the same result.
-    """
-    w = Window.partitionBy("txn_id").orderBy(F.desc("ingested_at"))
-    return feed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
 def latest_txn_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent version of each payment."""
     return latest_versions(read_payments(spark, data_dir)).select(*PAYMENT_COLUMNS)

@@ -10,7 +10,6 @@ of its own day.
 from __future__ import annotations
 
 import datetime
-import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from paylake.functions.payments import DEFAULT_RULES, SilverRules, commission, is_clean
 from paylake.functions.rounding import cents
 from paylake.plans.sqltext import COMMISSION, round_exact
-from paylake.sources.readers import read_payments
+from paylake.sources.readers import feed_key, read_payments
 from paylake.sources.tables import DEFAULT_NAMESPACE, create_partitioned, replace_partitions, table_exists
 
 LEDGER_COLUMNS = ["payee_tax_id", "posting_date", "credited_amount", "reversed_amount", "commission_total", "payout"]
@@ -108,8 +107,8 @@ def merchant_settlement_ledger(
 
     Each feed folder has a ledger of its own unless ``ledger`` names one.
     """
-    feed_key = hashlib.sha256(data_dir.encode()).hexdigest()[:8]
-    return post_settlements(spark, read_payments(spark, data_dir), ledger or f"{namespace}.settlement_ledger_{feed_key}")
+    ledger = ledger or f"{namespace}.settlement_ledger_{feed_key(data_dir)}"
+    return post_settlements(spark, read_payments(spark, data_dir), ledger)
 
 
 MERCHANT_SETTLEMENT_LEDGER_SQL = f"""

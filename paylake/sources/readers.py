@@ -7,6 +7,7 @@ infers and Catalyst can prune columns and push filters into the parquet scan.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def feed_key(data_dir: str) -> str:
+    """A short key of a feed folder, to keep what is stored for one feed apart from others."""
+    return hashlib.sha256(data_dir.encode()).hexdigest()[:8]
+
+
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*[F.col(f.name) for f in schema.fields])
 

@@ -170,39 +170,6 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return point_table(spark, name, version, df.schema)
 
 
-def publish_bucketed(spark: SparkSession, df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
-    """Publish ``df`` as a table bucketed and sorted by ``key``.
-
-    Joins and aggregations on ``key`` against the table then need no
-    shuffle of the table's side.  The rows are written through a staging
-    catalog entry (bucketed writes go through the catalog) into a fresh
-    version folder; the staging entry is dropped (its files stay) and the
-    table is pointed at the folder, as for ``publish_table``.
-    """
-    if table_exists(spark, name):
-        check_compatible(spark.table(name).schema, df.schema)
-    namespace = name.split(".", 1)[0]
-    version = new_version_path(spark, name)
-    staging = f"{namespace}._staging_{uuid.uuid4().hex}"
-    (
-        df.write.format("parquet")
-        .bucketBy(buckets, key)
-        .sortBy(key)
-        .option("path", version)
-        .mode("errorifexists")
-        .saveAsTable(staging)
-    )
-    spark.sql(f"DROP TABLE {_quote(staging)}")
-    if table_exists(spark, name):
-        return point_table(spark, name, version, df.schema)
-    spark.sql(
-        f"CREATE TABLE {_quote(name)} ({df.schema.toDDL()}) USING parquet "
-        f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION {_sql_text(version)}"
-    )
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
-
-
 def publish_split(
     spark: SparkSession,
     df: DataFrame,

@@ -26,16 +26,15 @@ from pyspark.sql import functions as F
 from paylake.functions.payments import DEFAULT_RULES, event_time_utc
 from paylake.functions.rounding import round_half_up_exact
 from paylake.operators.cleaning import silver_rows, to_silver
+from paylake.operators.newest import merge_newest
 from paylake.plans import sqltext
 from paylake.plans.inbox import request_effects, surviving, with_outcome
-from paylake.plans.payment_reports import latest_versions
 from paylake.sources.readers import INBOX, PAYMENTS, read_merchants, table_path
-from paylake.sources.schemas import INBOX_SCHEMA, MERCHANT_COLUMNS, PAYMENT_COLUMNS, PAYMENT_SCHEMA
+from paylake.sources.schemas import INBOX_SCHEMA, MERCHANT_COLUMNS, PAYMENT_SCHEMA
 from paylake.sources.tables import (
     DEFAULT_NAMESPACE,
     create_partitioned,
     ensure_namespace,
-    publish_bucketed,
     publish_table,
     replace_partitions,
     storage_root,
@@ -213,28 +212,13 @@ def streaming_district_counts(
     return spark.table(name)
 
 
-# Buckets of the stored status table (by txn_id).
-STATUS_BUCKETS = 16
+STATUS_COLUMNS = ["txn_id", "status", "amount", "ingested_at"]
 
 
-def merge_latest_status(spark: SparkSession, batch: DataFrame, name: str, buckets: int = STATUS_BUCKETS) -> None:
-    """Upsert each payment's newest (status, amount, ingested_at) by id; an
-    older version never overwrites a newer one, so replays change nothing.
-    The status table is bucketed by txn_id: each micro-batch shuffles only
-    its own rows to meet the stored buckets."""
-    newest = latest_versions(batch.select(*PAYMENT_COLUMNS)).select("txn_id", "status", "amount", "ingested_at")
-    if not table_exists(spark, name):
-        publish_bucketed(spark, newest, name, "txn_id", buckets)
-        return
-    current = spark.table(name)
-    a, b = current.alias("a"), newest.alias("b")
-    joined = a.join(b, F.col("a.txn_id") == F.col("b.txn_id"), "full_outer")
-    take_b = F.col("a.txn_id").isNull() | (
-        F.col("b.txn_id").isNotNull() & (F.col("b.ingested_at") > F.col("a.ingested_at"))
-    )
-    cols = ["txn_id", "status", "amount", "ingested_at"]
-    merged = joined.select(*[F.when(take_b, F.col(f"b.{c}")).otherwise(F.col(f"a.{c}")).alias(c) for c in cols])
-    publish_bucketed(spark, merged, name, "txn_id", buckets)
+def merge_latest_status(spark: SparkSession, batch: DataFrame, name: str) -> None:
+    """Upsert each payment's newest status by id.  An older version never
+    overwrites a newer one, and only the dates that change are rewritten."""
+    merge_newest(spark, batch.select(*STATUS_COLUMNS, "txn_date"), name)
 
 
 def streaming_latest_status(
@@ -254,7 +238,7 @@ def streaming_latest_status(
         feed.writeStream.foreachBatch(lambda batch, batch_id: merge_latest_status(spark, batch, name)),
         checkpoint or f"{run}/checkpoint",
     )
-    return spark.table(name)
+    return spark.table(name).select(*STATUS_COLUMNS)
 
 
 # ---------------------------------------------------------------- merchant inbox
@@ -328,8 +312,9 @@ def streaming_inbox_apply(
         docs = read_merchants(spark, data_dir).select(
             *MERCHANT_COLUMNS, F.lit(None).cast(key_type).alias("_ins"), name_bucket(F.col("name")).alias("_bucket")
         )
-        create_partitioned(spark, docs, name, ["_bucket"])
+        # The collection comes last: while it is missing, a restart builds both again.
         publish_table(spark, empty_kills, kills)
+        create_partitioned(spark, docs, name, ["_bucket"])
     inbox = stream_table(spark, data_dir, INBOX, INBOX_SCHEMA, max_files_per_trigger)
     _run(
         inbox.writeStream.foreachBatch(

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, data_dir, spark_rows
+from paylake.operators import newest
 from paylake.plans import medallion
-from paylake.sources.tables import publish_table
+from paylake.sources.schemas import PAYMENT_SCHEMA
+from paylake.sources.tables import publish_table, replace_partitions
 
 
 def _ns() -> str:
@@ -50,15 +53,41 @@ def test_daily_refresh_touches_one_partition(spark):
 def test_upsert_merge_ignores_batch_split(spark):
     path = data_dir("odd")
     one = spark_rows(medallion.silver_upsert_merge(spark, path, _ns(), batches=1))
-    four = spark_rows(medallion.silver_upsert_merge(spark, path, _ns(), batches=4))
+    ns = _ns()
+    four = spark_rows(medallion.silver_upsert_merge(spark, path, ns, batches=4))
     assert_same_rows(one, four)
-
-
-def test_replayed_merge_batch_changes_nothing(spark):
-    ns, path = _ns(), data_dir("sf0.001")
-    feed = medallion.read_payments(spark, path)
-    name = f"{ns}.latest"
-    medallion.merge_latest(spark, feed, name)
-    before = spark_rows(spark.table(name))
-    medallion.merge_latest(spark, feed.where(F.col("txn_id") < "TX000000002"), name)
-    assert_same_rows(spark_rows(spark.table(name)), before)
+    assert_same_rows(spark_rows(spark.table(f"{ns}.silver_merged")), one)
+
+
+def test_merge_goes_on_from_the_stored_table(spark):
+    ns, feed = _ns(), medallion.read_payments(spark, data_dir("odd"))
+    name = f"{ns}.newest"
+    medallion.merge_silver(spark, feed.where("ingested_at < timestamp'2025-05-20 00:00:00'"), name)
+    files = set(spark.table(name).inputFiles())
+    silver = medallion.merge_silver(spark, feed.where("ingested_at >= timestamp'2025-05-20 00:00:00'"), name)
+    assert files & set(spark.table(name).inputFiles())
+    assert_same_rows(spark_rows(silver), spark_rows(medallion.silver_upsert_merge(spark, data_dir("odd"), _ns())))
+    files = set(spark.table(name).inputFiles())
+    medallion.merge_silver(spark, feed.where("ingested_at < timestamp'2025-04-01 00:00:00'"), name)
+    assert set(spark.table(name).inputFiles()) == files
+
+
+def test_stopped_merge_is_put_right_by_its_batch(spark, monkeypatch):
+    """A made-up payment moves to another date, and the merge stops between the two."""
+    name = f"{_ns()}.newest"
+    row = ("10:00", 5.0, "p2p", "Lima", "completed", "USR1", False, None)
+    old = ("T1", "2025-03-02", *row, datetime(2025, 3, 2, tzinfo=UTC))
+    new = ("T1", "2025-03-01", *row, datetime(2025, 3, 3, tzinfo=UTC))
+    other = ("T2", "2025-03-02", *row, datetime(2025, 3, 2, tzinfo=UTC))
+    medallion.merge_silver(spark, spark.createDataFrame([old, other], PAYMENT_SCHEMA), name)
+    batch = spark.createDataFrame([new], PAYMENT_SCHEMA)
+
+    def first_date_only(session, df, table, column, values):
+        replace_partitions(session, df.where(F.col(column) == min(values)), table, column, {min(values)})
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(newest, "replace_partitions", first_date_only)
+        medallion.merge_silver(spark, batch, name)
+    silver = medallion.merge_silver(spark, batch, name)
+    assert sorted((r.txn_id, r.txn_date) for r in silver.collect()) == [("T1", "2025-03-01"), ("T2", "2025-03-02")]

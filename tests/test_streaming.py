@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, data_dir, spark_rows
 from paylake.plans.inbox import apply_requests, with_outcome
-from paylake.plans.payment_reports import latest_versions
 from paylake.operators.cleaning import silver_rows, to_silver
+from paylake.operators.newest import latest_versions
 from paylake.sources.readers import read_inbox, read_merchants, read_payments
 from paylake.sources.schemas import MERCHANT_COLUMNS
 from paylake.streaming import jobs as S
