@@ -7,11 +7,13 @@ similarity.  Runs of registers form bands; documents that share a band are
 compared, first by a likelihood estimate from all registers, then on their
 full shingle sets.
 
-Documents with equal sets are one class and take part once.  Within a band
-value, members are compared with a few hubs, and only while the value still
-joins different components, so a group of any size costs a multiple of its
-members, not of its pairs; rounds go on until no pair of different components
-is left uncompared.
+Documents with equal sets are one class and take part once.  The members of a
+band value are first compared with one of them, which joins most of a group at
+a cost in proportion to its size.  Where a band value still holds several
+components, their members meet by their rare shingles: sorted from rare to
+common, the sets of two similar documents share one of the first few, so those
+that only have a common passage or many edits of one text never meet.  Members
+of one component are not compared again.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm.components import connected_components
-from paylake.llm.storage import bucketed, stored
+from paylake.llm.storage import bucketed, discard, stored
 from paylake.llm.text import mix, shingle_hashes, text_chunks, word_hashes
 from paylake.sources.readers import table_path
 
@@ -35,12 +37,14 @@ BAND_SIZE = 4
 LEVEL_RATIO = 1.001
 # Standard deviations by which an estimate may fall short before the exact test.
 MARGIN = 5.0
-# About as many members of a bucket are compared with all others at once, and
-# twice as many in each further round.
-HUBS = 16
+# Sizes of sets that are treated alike when rare shingles are chosen: the bounds
+# of classes that are about 5% wide.
+_SIZES = np.unique(np.ceil(1.05 ** np.arange(500)).astype(np.int64))
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_hash binary, shingles binary, registers binary, bands array<long>"
 
+_KEY_SCHEMA = "key long, node long, n long, lone double, rest long"
+
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -165,6 +169,95 @@ def _links(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     return _beside(likely, rows, "shingles").mapInArrow(_confirmed(percent), "a long, b long")
 
 
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every shingle of every set."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            sets = [_unpack(x.as_py()).view(np.int64) for x in part.column("shingles")]
+            owner = np.repeat(part.column("row").to_numpy(), [len(x) for x in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(np.concatenate(sets))], names=["row", "shingle"])
+
+
+def _rare_keys(percent: int):
+    """Keys under which a set meets all others that could be similar enough.
+
+    Sets of x and y elements are similar if they share at least
+    ``percent / (100 + percent) * (x + y)``.  Then their elements up to that many
+    from the end, in an order common to all sets, share one.  There is a key
+    for each such element and pair of size classes.
+    """
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, left, counts = [], [], []
+            for n, shared in zip(batch.column("n_shingles").to_pylist(), batch.column("shared")):
+                least, most = -(-percent * n // 100), 100 * n // percent
+                own, first, last = np.searchsorted(_SIZES, [n, least, most], "right") - 1
+                others = np.arange(first, last + 1)
+                needed = -(-percent * (n + np.maximum(_SIZES[others], least)) // (100 + percent))
+                # Elements that no other set has come first and meet nobody.
+                shingles = shared.values.field("shingle").to_numpy().view(np.uint64)
+                sizes = np.clip(n - needed + 1 - (n - len(shingles)), 0, len(shingles))
+                classes = np.repeat(np.minimum(own, others) * len(_SIZES) + np.maximum(own, others), sizes)
+                places = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                found.append(mix(shingles[places] + mix(classes.astype(np.uint64))).view(np.int64))
+                left.append(len(shingles) - places)
+                counts.append(len(places))
+            n = batch.column("n_shingles").to_numpy()
+            lone = 1 - batch.column("shared").value_lengths().to_numpy() / n
+            columns = [np.repeat(x, counts) for x in (batch.column("row").to_numpy(), n, lone)]
+            arrays = [pa.array(x) for x in (np.concatenate(found), *columns, np.concatenate(left))]
+            yield pa.RecordBatch.from_arrays(arrays, names=["key", "node", "n", "lone", "rest"])
+
+    return keys
+
+
+def _meeting_points(sets: DataFrame, percent: int) -> DataFrame:
+    """A row for every ``key`` under which a set meets others.
+
+    ``node`` is the set's row and ``n`` its size; ``rest`` counts its elements from
+    the one that made the key on.  ``lone`` is the share of elements that no other
+    set has: the lower, the closer a set is to what its group has in common.
+    """
+    spread = stored(sets.mapInArrow(_spread, "row long, shingle long"), "shingles")
+    common = spread.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    shared = F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared")
+    shared = spread.join(common, "shingle").groupBy("row").agg(shared)
+    keys = sets.select("row", "n_shingles").join(shared, "row").mapInArrow(_rare_keys(percent), _KEY_SCHEMA)
+    return stored(keys, "keys")
+
+
+def _with_parts(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """``nodes`` with the component of each as ``part``; a node without links is its own."""
+    nodes = nodes.join(components.withColumnRenamed("component", "part"), "node", "left")
+    return nodes.withColumn("part", F.coalesce("part", "node"))
+
+
+def _hub_pairs(keys: DataFrame, percent: int) -> DataFrame:
+    """Under each key, all nodes of other parts than the most central node, with it."""
+    central = F.min_by(F.struct("node", "part"), F.struct("lone", "node")).alias("hub")
+    hubs = keys.groupBy("key").agg(central, (F.min("part") < F.max("part")).alias("mixed")).where("mixed")
+    pairs = keys.join(hubs, "key").where("part <> hub.part")
+    return pairs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
+
+
+def _all_pairs(keys: DataFrame, percent: int) -> DataFrame:
+    """Under each key, all pairs of nodes of different parts that may be similar.
+
+    Two sets can't share more than what is left of each from their first common
+    element on.
+    """
+    parts = keys.groupBy("key", "part").agg(F.count("*").alias("n")).groupBy("key")
+    parts = parts.agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    keys = keys.join(parts.select("key", "main"), "key")
+    outside = keys.where("part <> main").select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "rest", "part")])
+    enough = F.least("rest", "other_rest") * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent
+    once = "part <> other_part AND (part = main OR node < other_node)"
+    pairs = keys.join(outside, (keys["key"] == outside["key"]) & F.expr(once) & enough)
+    return pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents whose five-word shingle sets are similar.
 
@@ -182,42 +275,33 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     heads = rows.where("set_hash IS NOT NULL").groupBy("set_hash").agg(F.min("row").alias("row"))
     heads = stored(heads, "classes")
 
-    # First round: every member of a bucket against the smallest one.
+    # Every member of a bucket against the smallest one.
     members = rows.select("row", "bands").join(heads.select("row"), "row", "left_semi")
     members = members.select(F.col("row").alias("node"), F.explode("bands").alias("bucket"))
     firsts = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = members.join(firsts, "bucket").where("node > hub")
-    members = stored(members.select("bucket", "node", "hub"), "buckets")
+    members = stored(members.join(firsts, "bucket").select("bucket", "node", "hub"), "buckets")
     # Only documents that share a bucket are ever compared; each bucket of their table is one file.
-    compared = members.select("node").union(members.select("hub")).distinct().withColumnRenamed("node", "row")
-    compared = rows.select("row", "n_shingles", "registers", "shingles").join(compared, "row", "left_semi")
+    compared = rows.select("row", "n_shingles", "registers", "shingles")
+    compared = compared.join(members.select(F.col("node").alias("row")).distinct(), "row", "left_semi")
     n_files = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     compared = bucketed(compared.repartition(n_files, "row"), "row")
-    links = stored(_links(members.select(F.col("hub").alias("a"), F.col("node").alias("b")), compared, percent), "links")
-    members = members.drop("hub")
-
-    # Later rounds: within buckets that still hold several components, members
-    # outside the largest one against all others.
-    hubs = HUBS
-    while True:
-        components = stored(connected_components(links), "components")
-        known = components.withColumnRenamed("component", "known")
-        members = members.join(known, "node", "left").select("bucket", "node", F.coalesce("known", "node").alias("part"))
-        sizes = members.groupBy("bucket", "part").agg(F.count("*").alias("n")).groupBy("bucket")
-        sizes = sizes.agg(F.max_by("part", "n").alias("main"), (F.sum("n") - F.max("n")).alias("others"))
-        # A node's draw is the same in all its buckets, so they share hubs and repeat pairs.
-        draw = F.pmod(F.xxhash64("node", F.lit(hubs)), F.lit(1 << 30)) / (1 << 30)
-        chosen = (F.col("part") != F.col("main")) & (draw * F.col("others") < hubs)
-        members = members.join(sizes.where("others > 0"), "bucket").select("bucket", "node", "part", chosen.alias("is_hub"))
-        members = stored(members, "buckets")
-        if members.isEmpty():
-            break
-        hub = members.where("is_hub").select("bucket", F.col("node").alias("hub"), F.col("part").alias("hub_part"))
-        pairs = members.join(hub, "bucket").where("part <> hub_part")
-        pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    sketches, rows = rows, stored(rows.select("doc_id", "n_shingles", "set_hash"), "rows")
+    discard(sketches)
+    pairs = members.where("node > hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+    links = stored(_links(pairs, compared, percent), "links")
+
+    # Members of buckets that still hold several components, by their rare shingles.
+    components = stored(connected_components(links), "components")
+    members = _with_parts(members.select("bucket", "node"), components)
+    mixed = members.groupBy("bucket").agg((F.min("part") < F.max("part")).alias("mixed")).where("mixed")
+    open_rows = members.join(mixed, "bucket", "left_semi").select(F.col("node").alias("row")).distinct()
+    keys = _meeting_points(compared.join(open_rows, "row", "left_semi"), percent)
+    # The most central ones join what belongs together, so that few pairs are left for the last pass.
+    for pairs_of in (_hub_pairs, _all_pairs):
+        pairs = stored(pairs_of(_with_parts(keys, components), percent), "pairs")
         links = links.union(stored(_links(pairs, compared, percent), "links"))
-        members = members.where("NOT is_hub").select("bucket", "node")
-        hubs *= 2
+        components = stored(connected_components(links), "components")
+    discard(compared)
 
     # Name each component by its smallest doc_id and give it to every row.
     heads = heads.withColumnRenamed("row", "node").join(components, "node", "left")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from paylake.sources.tables import storage_root
 
+# Folders written by this run, with the catalog table that reads each, if any.
+_written: dict[str, str | None] = {}
+
 
 def stored(df: DataFrame, name: str, options: dict[str, str | int] | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
@@ -20,6 +23,7 @@ def stored(df: DataFrame, name: str, options: dict[str, str | int] | None = None
     """
     spark = df.sparkSession
     path = f"{storage_root(spark).rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
+    _written[path] = None
     df.write.options(compression="zstd", **(options or {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -39,5 +43,25 @@ def bucketed(df: DataFrame, column: str) -> DataFrame:
     name = f"corpus_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = f"{storage_root(spark).rstrip('/')}/corpus/{name}"
+    _written[path] = name
     df.write.bucketBy(buckets, column).options(path=path, compression="zstd").format("parquet").saveAsTable(name)
     return spark.table(name)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove intermediate tables made by this module in this run.
+
+    Only for tables that nothing to be computed still reads; what was made from
+    them must be stored.
+    """
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        for folder in {file.rsplit("/", 1)[0] for file in table.inputFiles()}:
+            made = next((path for path in _written if path.split("/corpus/")[-1] == folder.split("/corpus/")[-1]), None)
+            if made is None:
+                continue
+            name = _written.pop(made)
+            if name:
+                table.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
+            path = context._jvm.org.apache.hadoop.fs.Path(made)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
