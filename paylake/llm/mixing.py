@@ -87,12 +87,17 @@ def permuted(place: Column, size: Column, *key: Column) -> Column:
 
 
 def _positions(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``begin``: the words of the source before the document."""
-    rows = rows.withColumn("slice", F.pmod(F.xxhash64("row"), F.lit(SLICES)))
+    """``rows`` with ``begin``: the words of the source before the document.
+
+    The order follows ids and texts alone, so it is the same however the table is
+    split into files and tasks; rows that repeat both can stand for each other.
+    """
+    rows = rows.withColumn("slice", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SLICES)))
     slices = rows.groupBy("number", "slice").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("number").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select("number", "slice", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset"))
-    inside = Window.partitionBy("number", "slice").orderBy("row")
+    inside = Window.partitionBy("number", "slice").orderBy("doc_id", "text_hash")
+    inside = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.join(slices, ["number", "slice"]).withColumn(
         "begin", F.col("offset") + F.sum("size").over(inside) - F.col("size")
     )
@@ -108,7 +113,9 @@ def draw_pieces(rows: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
     count = F.floor(F.col("wanted") / F.col("source_size")) * F.col("blocks") + F.ceil(rest / block)
     slots = slots.withColumn("slots", count).where("slots > 0")
     parts = F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / SLOTS_PER_ROW))
-    slots = slots.withColumn("part", F.explode(parts)).repartition("number", "part")
+    slots = slots.withColumn("part", F.explode(parts))
+    # One row becomes many: as many tasks as a shuffle has share that work.
+    slots = slots.repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "number", "part")
     first = F.col("part") * SLOTS_PER_ROW
     slots = slots.withColumn("slot", F.explode(F.sequence(first, F.least(first + SLOTS_PER_ROW, F.col("slots")) - 1)))
     slots = slots.withColumns({"pass": F.floor(F.col("slot") / F.col("blocks")), "place": F.col("slot") % F.col("blocks")})
@@ -122,6 +129,7 @@ def draw_pieces(rows: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
         F.when(F.col("place") < F.col("full"), chosen).otherwise(F.col("full")).alias("block"),
         F.least(left, block).alias("words"),
     )
+    slots = stored(slots, "slots")  # the planner then knows their real size
     end = F.col("begin") + F.col("size")
     touched = F.sequence(F.floor(F.col("begin") / block), F.floor((end - 1) / block))
     blocks = rows.where("size > 0").select("row", "number", "begin", "size", F.explode(touched).alias("block"))
@@ -134,7 +142,8 @@ def draw_pieces(rows: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
 def _sized(documents: DataFrame, row: Column, mix: Mix) -> tuple[DataFrame, DataFrame]:
     """Rows with their sizes and word positions, and the sources with their targets."""
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
-    rows = documents.select(row.alias("row"), "doc_id", F.col("source").cast("string"), size.alias("size"))
+    text_hash = F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+    rows = documents.select(row.alias("row"), "doc_id", F.col("source").cast("string"), size.alias("size"), text_hash)
     rows = stored(rows, "text-sizes")
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = stored(source_targets(sources, mix), "source-targets")

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.llm.storage import numbered, stored
+from paylake.llm.storage import discard, numbered, stored
 from paylake.llm.text import _BASE, _BASE_INVERSE, _BYTE_VALUE, mix, powers, text_chunks
 from paylake.sources.readers import table_path
 
@@ -260,6 +260,10 @@ def remove_repeats(documents: DataFrame, crowd: int = CROWD) -> DataFrame:
     alike = found.groupBy("around").agg(one, (F.count("*") > 1).alias("settled"))
     alike = alike.select(F.when(F.col("settled"), F.col("around")).alias("around"), "settled", "one.*")
     alike = stored(alike, "surroundings")
+    whole = found.join(alike.where("settled").select("around"), "around")
+    whole = whole.select("row", (F.col("pos") - BEFORE).alias("start"), (F.col("pos") + LENGTH).alias("stop"))
+    whole = stored(whole, "settled-spans")
+    discard(found)
 
     sides = alike.select("row", "pos", "settled", F.posexplode(F.array("left", "right")).alias("side", "key"))
     sides = sides.where("key IS NOT NULL").withColumn("is_left", F.col("side") == 0)
@@ -277,8 +281,8 @@ def remove_repeats(documents: DataFrame, crowd: int = CROWD) -> DataFrame:
     crowded = shared.where(F.col("n") > crowd)
     if not crowded.isEmpty():
         ends = ends.union(_crowded_spans(stored(contexts(crowded), "crowded-surroundings")))
-    whole = found.join(alike.where("settled").select("around"), "around")
-    whole = whole.select("row", (F.col("pos") - BEFORE).alias("start"), (F.col("pos") + LENGTH).alias("stop"))
+    ends = stored(ends, "spans")
+    discard(alike)
     spans = whole.union(ends).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     marked = texts.join(spans, "row", "left").select("doc_id", F.col("text").cast("binary"), "spans.start", "spans.stop")
     return marked.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from functools import lru_cache
@@ -11,6 +12,8 @@ import numpy as np
 import tiktoken
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# The same vocabulary in another format, which also lists the special tokens.
+TOKENIZER = "byte_bpe_50k.json"
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space with white space on both sides: the only kind at which the pattern
 # above may match across, so that words can't be encoded one by one.
@@ -23,21 +26,26 @@ class Encoder:
     """Encodes texts, remembering the ids of words met before.
 
     The memory is bounded: it is emptied when it holds ``_CACHED_WORDS`` words.
-    Strings of special tokens are ordinary text.
+    A special token written out in a text gets its own id.
     """
 
-    def __init__(self, path: str) -> None:
-        with open(path, "rb") as lines:
+    def __init__(self, folder: str) -> None:
+        with open(os.path.join(folder, VOCABULARY), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._bpe = tiktoken.Encoding("corpus", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.join(folder, TOKENIZER), encoding="utf-8") as file:
+            special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        ranks = {token: rank for token, rank in ranks.items() if rank not in special.values()}
+        self._bpe = tiktoken.Encoding("corpus", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        # Texts in which words can't be encoded one by one.
+        self._whole = re.compile("|".join([_JOINED.pattern, *map(re.escape, special)]))
         self._words: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self._bpe.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self._bpe.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def packed_ids(self, text: str) -> bytes:
         """The text's token ids as little-endian unsigned 32-bit numbers."""
-        if _JOINED.search(text):
+        if self._whole.search(text):
             return self._encode(text)
         first, *words = text.split(" ")
         parts = list(map(self._words.get, words))
@@ -57,4 +65,4 @@ class Encoder:
 def encoder(folder: str | None = None) -> Encoder:
     """The encoder of the vocabulary in ``folder`` (default: TOKENIZER_DIR),
     kept for all tasks of a Python worker."""
-    return Encoder(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    return Encoder(folder or os.environ["TOKENIZER_DIR"])

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from paylake.llm import (
@@ -114,6 +116,22 @@ def test_suffix_tree_counts_and_base_score(documents):
         assert math.isclose(row.base_score, want, rel_tol=1e-9) and row.score <= 0
 
 
+def test_suffix_tree_of_one_text_without_repeats(spark):
+    texts = spark.createDataFrame([(1, "one two three"), (2, "two four")], "doc_id long, text string")
+    scores = suffix_tree.score(texts, suffix_tree.train(texts.where("doc_id = 1"))).collect()
+    assert all(math.isfinite(r.score) and r.score < 0 for r in scores)
+
+
+def test_token_ids_equal_those_of_the_tokenizer():
+    tokenizers = pytest.importorskip("tokenizers")
+    whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    end = "<|endoftext|>"
+    odd = [end, f"a {end} b", f"x \n{end}{end}  y", f"word{end}word", " \n ", "it's  1234 \u00a0 \u3000 x", *map(str, TEXTS[1:])]
+    for text in odd:
+        ids = whole.encode(text, add_special_tokens=False).ids
+        assert encoder().packed_ids(text) == np.array(ids, "<u4").tobytes(), text[:80]
+
+
 def test_packing_round_trip(documents):
     pieces = packing.pack_documents(documents).collect()
     lengths = sorted(len(encoder().packed_ids(t or "")) // 4 + 1 for _, t in all_texts(documents))
@@ -179,6 +197,15 @@ def test_mix_meets_targets(documents):
     assert mixing.mixed_documents(documents).columns == documents.columns
 
 
+def test_mix_is_the_same_however_the_table_is_split(spark):
+    texts = [(i, prose(DRAW.randint(0, 700)), f"s{i % 3}") for i in range(300)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    one, many = (sorted(tuple(r) for r in mixing.plan_mix(documents.repartition(n)).collect()) for n in (1, 7))
+    assert one == many
+    one, many = (sorted(tuple(r) for r in mixing.mixed_documents(documents.repartition(n)).collect()) for n in (1, 7))
+    assert one == many
+
+
 def test_mixed_texts_span_no_gap(spark):
     texts = [(i, " ".join(f"{i}:{k}" for k in range(5000)), "s") for i in range(2)]
     mixed = mixing.mixed_documents(spark.createDataFrame(texts, "doc_id long, text string, source string")).collect()
