@@ -13,13 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylake.functions.rounding import round_half_up_exact
+from paylake.functions.rounding import cents
 
 
 def money_sum(c: Column | str) -> Column:
-    """Sum of a money column, rounded half up to cents on its binary value."""
-    col = F.col(c) if isinstance(c, str) else c
-    return round_half_up_exact(F.sum(col), 2)
+    """Exact sum of a money column with two decimals.
+
+    Whole cents are added, so the total is the same however rows are split."""
+    return F.sum(cents(F.col(c) if isinstance(c, str) else c)) / 100
 
 
 def value_at_positions(
