@@ -53,10 +53,10 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     # A passage that repeats at once overlaps its first occurrence, which stays whole.
     covers = F.when(F.col("row") == F.col("row_1"), F.array_except("covers", "covers_1")).otherwise(F.col("covers"))
     removed = later.select(F.col("row").alias(row), F.explode(covers).alias("line"))
-    removed = removed.groupBy(row).agg(F.collect_set("line").alias("_removed_lines"))
+    removed = removed.groupBy(row).agg(F.collect_set("line").alias(f"{row}_removed"))
 
     rows = texts.join(removed, row, "left")
-    gone = F.coalesce("_removed_lines", F.array().cast("array<int>"))
+    gone = F.coalesce(f"{row}_removed", F.array().cast("array<int>"))
 
     def without_gone(x: Column) -> Column:
         left = F.array_except(F.sequence(F.lit(0), F.size(x) - 1), gone)
@@ -67,7 +67,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     text = F.when(F.size(gone) > 0, rest).otherwise(F.col("text"))
     return rows.withColumns(
         {"n_lines": F.coalesce(F.size(lines), F.lit(0)), "n_removed_lines": F.size(gone), "text": text}
-    ).drop(row, "_removed_lines")
+    ).drop(row, f"{row}_removed")
 
 
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -182,13 +182,13 @@ def mixed_documents(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
     firsts = F.filter(pieces, lambda p, i: ~F.get(pieces, i - 1)["stop"].eqNullSafe(p["start"]))
     lasts = F.filter(pieces, lambda p, i: ~F.get(pieces, i + 1)["start"].eqNullSafe(p["stop"]))
     runs = F.zip_with(firsts, lasts, lambda a, b: F.struct(a["start"].alias("start"), b["stop"].alias("stop")))
-    drawn = drawn.select(row, runs.alias("_runs"))
+    drawn = drawn.select(row, runs.alias(f"{row}_runs"))
     words = F.split(F.regexp_replace(F.col("text").cast("string"), r"^[ \t-\r]+", ""), r"(?<=[ \t-\r])(?=[^ \t-\r])")
 
     def drawn_texts(all_words: Column) -> Column:
         length = lambda run: (run["stop"] - run["start"]).cast("int")
         text = lambda run: F.array_join(F.slice(all_words, (run["start"] + 1).cast("int"), length(run)), "")
-        return F.transform("_runs", text)
+        return F.transform(f"{row}_runs", text)
 
     # A list of one binds the words to a name, so they are split once a text.
     mixed = texts.join(drawn, row).withColumn("text", F.explode(F.get(F.transform(F.array(words), drawn_texts), 0)))

@@ -18,6 +18,7 @@ of one component are not compared again.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -325,7 +326,8 @@ def without_near_duplicates(documents: DataFrame, percent: int = 75) -> DataFram
     found = near_duplicates(documents, percent)
     dropped = found.where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
     rest = documents.join(dropped, "doc_id", "left_anti")
-    return rest.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    text_hash = f"_text_{uuid.uuid4().hex}"
+    return rest.withColumn(text_hash, F.xxhash64("text")).dropDuplicates(["doc_id", text_hash]).drop(text_hash)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ mostly repeat themselves.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,16 +131,17 @@ def judge(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
 def apply_rules(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """``documents`` without rejected rows, and without boilerplate lines in the rest."""
+    doc, host, text_hash, boilerplate = (f"_{uuid.uuid4().hex}" for _ in range(4))
     verdicts = judge(documents, limits).where("kept").groupBy("doc_id", "host", "text_hash")
-    verdicts = verdicts.agg(F.first("boilerplate").alias("boilerplate")).toDF("_doc", "_host", "_hash", "_boilerplate")
+    verdicts = verdicts.agg(F.first("boilerplate").alias("boilerplate")).toDF(doc, host, text_hash, boilerplate)
     same = (
-        F.col("doc_id").cast("long").eqNullSafe(F.col("_doc"))
-        & F.col("source").cast("string").eqNullSafe(F.col("_host"))
-        & (F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))) == F.col("_hash"))
+        F.col("doc_id").cast("long").eqNullSafe(F.col(doc))
+        & F.col("source").cast("string").eqNullSafe(F.col(host))
+        & (F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))) == F.col(text_hash))
     )
     normal = lambda x: F.xxhash64(F.lower(F.btrim(x, F.lit(SPACE))))
-    rest = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_boilerplate", normal(x)))
-    text = F.when(F.size("_boilerplate") > 0, F.array_join(rest, "\n")).otherwise(F.col("text"))
+    rest = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains(boilerplate, normal(x)))
+    text = F.when(F.size(boilerplate) > 0, F.array_join(rest, "\n")).otherwise(F.col("text"))
     return documents.join(verdicts, same).withColumn("text", text).select(*documents.columns)
 
 
