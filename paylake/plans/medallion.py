@@ -14,6 +14,7 @@ extra pass over the data is needed to report them.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -193,9 +194,14 @@ def payer_erasure(
     return erase_payers(spark, payer_ids, namespace)
 
 
-def replaced_data_cleanup(spark: SparkSession, data_dir: str, namespace: str = "wallet_cleanup") -> DataFrame:
+def replaced_data_cleanup(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Store the payment feed and the merchant documents twice, then remove the
-    versions that no table uses; what is left, counted in storage."""
+    versions that no table uses; what is left, counted in storage.
+
+    By default the tables get a namespace of their own.  In one that earlier runs
+    have used, their replaced versions stay and are counted as well.
+    """
+    namespace = namespace or f"wallet_cleanup_{uuid.uuid4().hex[:8]}"
     ensure_namespace(spark, namespace)
     tables = {BRONZE: read_payments(spark, data_dir), "merchants": read_merchants(spark, data_dir)}
     for _ in range(2):

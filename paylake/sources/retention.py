@@ -25,8 +25,12 @@ _WRITER_FILE = re.compile(r"^\.?(part-.*|_SUCCESS(\.crc)?)$")
 _WRITER_FOLDER = re.compile(r"^(_temporary|[^/=]+=.*)$")
 
 
-def _path(spark: SparkSession, location: str):
-    """The Hadoop path of a location and the file system that holds it."""
+def _path(spark: SparkSession, location):
+    """The file system of a location and its Hadoop path.
+
+    ``location`` is plain text or a ``java.net.URI``, whose text would have blanks
+    and other characters encoded.
+    """
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return files, files.makeQualified(path)
@@ -41,7 +45,7 @@ def _described_location(spark: SparkSession, statement: str) -> str | None:
 def locations_in_use(spark: SparkSession) -> tuple[set[str], set[str]]:
     """Qualified folders that the catalog's tables and partitions read, and the
     root folders of partitioned tables, whose partitions may lie elsewhere."""
-    used, roots = set(), set()
+    used, roots = [], []
     catalog = spark._jsparkSession.sessionState().catalog()
     parser = spark._jsparkSession.sessionState().sqlParser()
     for namespace in spark.catalog.listDatabases():
@@ -51,11 +55,11 @@ def locations_in_use(spark: SparkSession) -> tuple[set[str], set[str]]:
             name = f"`{namespace.name}`.`{table.name}`"
             location = _described_location(spark, f"DESCRIBE TABLE EXTENDED {name}")
             if not any(column.isPartition for column in spark.catalog.listColumns(name)):
-                used.add(location)
+                used.append(location)
                 continue
-            roots.add(location)
+            roots.append(location)
             partitions = catalog.listPartitions(parser.parseTableIdentifier(name), spark._jvm.scala.Option.empty())
-            used.update(partitions.apply(i).location().toString() for i in range(partitions.size()))
+            used.extend(partitions.apply(i).location() for i in range(partitions.size()))
     return tuple({str(_path(spark, x)[1]) for x in found if x} for found in (used, roots))
 
 

@@ -26,8 +26,9 @@ def _files(df) -> list[str]:
 
 
 def test_cleanup_leaves_one_version(spark):
+    ns = _ns()
     for _ in range(2):
-        rows = medallion.replaced_data_cleanup(spark, data_dir("odd"), "keeptest_twice").collect()
+        rows = medallion.replaced_data_cleanup(spark, data_dir("odd"), ns).collect()
         assert {r.table_name for r in rows} == {"bronze", "merchants"}
         assert all(r.row_count == r.stored_rows > 0 for r in rows)
     assert remove_replaced(spark) == 0
@@ -62,11 +63,19 @@ def test_only_replaced_partitions_go(spark):
     assert spark.table(name).count() == 4 and not any(map(os.path.exists, before))
 
 
+def test_partitions_with_odd_values_stay(spark):
+    """Made-up values that file paths have to encode."""
+    name, values = f"{_ns()}.odd_values", ["a b ", "50%", "x/y=z", "ñ", "a%20b", None]
+    create_partitioned(spark, spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, kind string"), name, ["kind"])
+    remove_replaced(spark)
+    assert {r.kind for r in spark.table(name).collect()} == set(values)
+
+
 def test_export_replaces_the_one_before(spark, scratch_dir):
     for _ in range(2):
-        collection.merchant_snapshot_export(spark, data_dir("sf0.001"), scratch_dir, "keeptest_export")
+        collection.merchant_snapshot_export(spark, data_dir("sf0.01"), scratch_dir, "keeptest_export")
     assert len(os.listdir(os.path.join(scratch_dir, "merchant_snapshot"))) == 1
-    docs = collection.read_merchants(spark, data_dir("sf0.001"))
+    docs = collection.read_merchants(spark, data_dir("sf0.01"))
     assert spark.table("keeptest_export.merchant_snapshot").count() == docs.count()
 
 
