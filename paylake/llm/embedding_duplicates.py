@@ -5,11 +5,16 @@ projections; vectors are sorted by it, cut into blocks, and each block is
 compared with itself and the block before.  A link is counted in the first
 pass whose windows hold both vectors, so pairs are never written out; only
 enough links to keep each block's groups together are, and united across
-passes.  The number of passes follows from the number of vectors and the
-wanted recall.
+passes.  The number of passes follows from the number of vectors and the wanted
+recall, for vectors spread evenly.
+
+Where vectors crowd, runs of equal prefixes stay longer than a window, and too
+few passes bring a link's two ends together.  How long they stay is measured on
+the sorted keys; vectors whose links the passes may miss are compared with each
+other exactly, tile by tile.
 
 Equal vectors take part once, with their number.  A group that outgrows the
-windows is counted again exactly, tile by tile.
+windows is counted again exactly, too.
 """
 
 from __future__ import annotations
@@ -29,18 +34,25 @@ from paylake.sources.readers import table_path
 
 BLOCK = 512
 BITS = 62
+TILE = 2048
 MISSED = 1e-4  # wanted share of links at the threshold that no pass finds
 SEED = 20_011
 
 
+def _agreement(cosine: float) -> float:
+    """How often one random projection gives two vectors at the threshold equal signs."""
+    return 1 - math.acos(cosine) / math.pi
+
+
 def passes_needed(vectors: int, cosine: float) -> int:
     """Passes until all but ``MISSED`` of the links at the threshold shared a window.
 
     Two vectors surely do if their strings agree down to where a run of equal
-    prefixes is no longer than a block.
+    prefixes is no longer than a block; in evenly spread vectors every bit halves
+    the runs.
     """
     depth = max(0.0, math.log2(max(vectors, 1) / BLOCK)) + 1
-    together = (1 - math.acos(cosine) / math.pi) ** depth
+    together = _agreement(cosine) ** depth
     return max(1, math.ceil(math.log(MISSED) / math.log1p(-min(together, 1 - 1e-12))))
 
 
@@ -77,8 +89,25 @@ def _hashes(passes: int):
     return strings
 
 
-def _blocks(nodes: DataFrame, passes: int) -> DataFrame:
-    """(node, blocks): each vector's block number in every pass."""
+def _missed(ranked: DataFrame, cosine: float) -> DataFrame:
+    """(pass, block, missed): log of the share of a block's links that a pass misses.
+
+    A run of equal prefixes that reaches past the next block holds a whole block,
+    so one bit more than the block and its neighbours have in common is enough for
+    the two ends of a link to share a window.
+    """
+    ends = ranked.groupBy("pass", "block").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("size"))
+    unlike = F.col("low").bitwiseXOR(F.col("high"))
+    common = F.when(unlike == 0, BITS).otherwise(BITS - F.length(F.bin(unlike)))
+    near = F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)).alias("block")
+    common = ends.select("pass", F.when(F.col("size") == BLOCK, common).otherwise(0).alias("common"), near)
+    together = F.pow(F.lit(_agreement(cosine)), F.max("common") + 1)
+    return common.groupBy("pass", "block").agg(F.log1p(-F.least(together, F.lit(1 - 1e-12))).alias("missed"))
+
+
+def _blocks(nodes: DataFrame, passes: int, cosine: float) -> DataFrame:
+    """(node, blocks, crowded): each vector's block number in every pass, and
+    whether the passes may miss more than ``MISSED`` of its links."""
     keys = nodes.select("node", "unit").mapInArrow(_hashes(passes), "node long, keys array<long>")
     keys = keys.select("node", F.posexplode("keys").alias("pass", "key"))
     ordered = keys.repartitionByRange("pass", "key", "node").sortWithinPartitions("pass", "key", "node")
@@ -94,7 +123,10 @@ def _blocks(nodes: DataFrame, passes: int) -> DataFrame:
     )
     ranked = ordered.join(sizes, ["pass", "part"]).withColumn("block", F.floor((F.col("place") + F.col("shift")) / BLOCK))
     pairs = F.array_sort(F.collect_list(F.struct("pass", "block")))
-    return ranked.groupBy("node").agg(F.transform(pairs, lambda x: x["block"]).alias("blocks"))
+    return ranked.join(_missed(ranked, cosine), ["pass", "block"]).groupBy("node").agg(
+        F.transform(pairs, lambda x: x["block"]).alias("blocks"),
+        (F.sum("missed") > math.log(MISSED) + 1e-9).alias("crowded"),
+    )
 
 
 def _linked(left: pd.DataFrame, right: pd.DataFrame, cosine: float) -> np.ndarray:
@@ -141,6 +173,47 @@ def _compare_windows(cosine: float):
     return compare
 
 
+def _tile_pairs(rows: DataFrame) -> DataFrame:
+    """Rows of ``tiles`` tiles, each once for every tile that its own is compared with.
+
+    ``low`` and ``high`` name the two tiles.
+    """
+    rows = rows.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("other"))
+    return rows.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}).drop("other", "tiles")
+
+
+def _compare_crowded(cosine: float):
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        """Links between two tiles, or inside one, that no pass had in its windows."""
+        low, high = rows["low"].iloc[0], rows["high"].iloc[0]
+        left, right = rows[rows["tile"] == low], rows[rows["tile"] == high]
+        linked = _linked(left, right, cosine)
+        if low == high:
+            np.fill_diagonal(linked, False)
+        for one, other in zip(np.stack(left["blocks"]).T, np.stack(right["blocks"]).T) if linked.any() else ():
+            linked &= np.abs(one[:, None] - other) > 1
+        left, right, linked = left[linked.any(1)], right[linked.any(0)], linked[linked.any(1)][:, linked.any(0)]
+        found = list(zip(left["node"], left["node"], linked @ right["copies"].to_numpy()))
+        if low != high:
+            found += zip(right["node"], right["node"], left["copies"].to_numpy() @ linked)
+        both = np.zeros((len(left) + len(right),) * 2, bool)
+        both[: len(left), len(left) :] = linked
+        both[len(left) :, : len(left)] = linked.T
+        edges = _spanning(both, np.concatenate([left["node"], right["node"]]))
+        return pd.DataFrame(found + [(a, b, 0) for a, b in edges], columns=["a", "b", "n"]).astype("int64")
+
+    return compare
+
+
+def _crowded_links(placed: DataFrame, cosine: float) -> DataFrame:
+    """Links among crowded vectors that the passes missed, as the windows give theirs."""
+    crowded = placed.where("crowded")
+    tiles = math.ceil(crowded.count() / TILE)
+    pairs = _tile_pairs(crowded.select("node", "unit", "copies", "blocks", F.lit(tiles).cast("long").alias("tiles")))
+    return pairs.groupBy("low", "high").applyInPandas(_compare_crowded(cosine), "a long, b long, n long")
+
+
 def _compare_tiles(cosine: float):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         """Links from a tile's vectors to those of one other tile, or among themselves."""
@@ -162,10 +235,7 @@ def _recounted(nodes: DataFrame, components: DataFrame, cosine: float) -> DataFr
     sizes = components.groupBy("component").count().where(F.col("count") > BLOCK)
     large = components.join(sizes, "component").join(nodes, "node")
     tiles = F.ceil(F.col("count") / BLOCK).cast("long")
-    large = large.withColumn("tiles", tiles).withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("other")
-    pairs = large.select("component", "node", "unit", "copies", "tile", other)
-    pairs = pairs.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+    pairs = _tile_pairs(large.select("component", "node", "unit", "copies", tiles.alias("tiles")))
     counts = pairs.groupBy("component", "low", "high").applyInPandas(_compare_tiles(cosine), "node long, n long")
     return counts.groupBy("node").agg(F.sum("n").alias("exact"))
 
@@ -186,10 +256,11 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     nodes = stored(nodes, "distinct-vectors")
     passes = passes_needed(nodes.count(), cosine)
 
-    placed = nodes.join(_blocks(nodes, passes), "node").select("*", F.posexplode("blocks").alias("pass", "block"))
-    windows = placed.select("*", F.explode(F.array("block", F.col("block") + 1)).alias("group")).drop("block")
+    placed = nodes.join(stored(_blocks(nodes, passes, cosine), "vector-blocks"), "node")
+    windows = placed.drop("crowded").select("*", F.posexplode("blocks").alias("pass", "block"))
+    windows = windows.select("*", F.explode(F.array("block", F.col("block") + 1)).alias("group")).drop("block")
     found = windows.groupBy("pass", "group").applyInPandas(_compare_windows(cosine), "a long, b long, n long")
-    found = stored(found, "vector-links")
+    found = stored(found.union(_crowded_links(placed, cosine)), "vector-links")
     components = stored(connected_components(found.where("a <> b")), "vector-groups")
 
     counts = found.where("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))

@@ -229,6 +229,24 @@ def test_embeddings_match_brute_force(spark):
         assert found[i].n_links == len(linked) and found[i].component_id == min([i, *linked])
 
 
+def test_links_inside_a_dense_cluster_are_all_found(spark):
+    """Half the vectors lie around one centre, most of them just too far apart to link."""
+    draw = np.random.default_rng(3)
+    centre = draw.standard_normal(32)
+    vectors = np.concatenate([centre + 0.42 * draw.standard_normal((4000, 32)), draw.standard_normal((4000, 32))])
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    linked = units @ units.T >= 0.95
+    np.fill_diagonal(linked, False)
+    assert 500 < linked.sum() < 100_000
+    frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in embedding_duplicates.embedding_duplicates(frame).collect()}
+    assert [found[i].n_links for i in range(8000)] == linked.sum(1).tolist()
+    least = np.arange(8000)
+    while (lower := np.minimum(least, np.where(linked, least, 8000).min(1))).tolist() != least.tolist():
+        least = lower
+    assert [found[i].component_id for i in range(8000)] == least.tolist()
+
+
 def test_language_on_held_out_texts(spark, documents):
     letters = {"aa": "abcdefg", "bb": "defghij"}
     texts = [
