@@ -106,6 +106,11 @@ def date_epoch_day(txn_date: Column) -> Column:
     return F.unix_date(F.to_date(F.try_to_timestamp(txn_date, F.lit("yyyy-MM-dd"))))
 
 
+def utc_date(instant: Column) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+
+
 def event_time_utc(txn_date: Column, txn_time: Column) -> Column:
     """The instant txn_date txn_time read as UTC, for zero-padded HH:mm times;
     NULL otherwise.  Built from epoch seconds, so the session time zone does

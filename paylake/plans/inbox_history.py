@@ -25,7 +25,7 @@ _FIELDS = sorted(MERCHANT_BODY_SCHEMA.names)
 _ABSENT = 42
 
 
-def _name_key(name: Column) -> Column:
+def name_key(name: Column) -> Column:
     """A name as a key that is never null and tells a null name from all others."""
     return F.coalesce(F.concat(F.lit("="), name), F.lit(""))
 
@@ -56,7 +56,7 @@ def touched_names(checked: DataFrame) -> DataFrame:
     touched = F.array_compact(F.array(F.when(deletes, old), F.when(inserts & ~same, new)))
     rows = checked.where("outcome = 'ok'").select("batch_no", "line_no", "op", _values("doc").alias("added"), F.inline(touched))
     return rows.withColumn("added", F.when(F.col("adds") == 1, F.col("added"))).withColumn(
-        "name_key", _name_key(F.col("merchant_name"))
+        "name_key", name_key(F.col("merchant_name"))
     )
 
 
@@ -77,7 +77,7 @@ def with_generations(events: DataFrame, originals: DataFrame, order: list[str])
 
 def change_history(merchants: DataFrame, checked: DataFrame) -> DataFrame:
     """Per name, the accepted requests in order with what each changed there."""
-    originals = merchants.select(_name_key(F.col("name")).alias("name_key"), _values().alias("added"))
+    originals = merchants.select(name_key(F.col("name")).alias("name_key"), _values().alias("added"))
     events = with_generations(touched_names(checked), originals, ["line_no"])
 
     documents = originals.withColumn("generation", F.lit(0).cast("long"))
@@ -142,7 +142,7 @@ def missed_names(merchants: DataFrame, checked: DataFrame) -> DataFrame:
     asked = missed.join(stored.select("name", near(F.col("name")).alias("near")), "near").where("name <> match_name")
 
     questions = asked.select(
-        _name_key(F.col("name")).alias("name_key"),
+        name_key(F.col("name")).alias("name_key"),
         F.col("name").alias("merchant_name"),
         "batch_no",
         "line_no",
@@ -156,7 +156,7 @@ def missed_names(merchants: DataFrame, checked: DataFrame) -> DataFrame:
     events = questions.withColumn("step", F.lit(0)).unionByName(
         events.withColumn("step", F.lit(1)), allowMissingColumns=True
     )
-    originals = merchants.select(_name_key(F.col("name")).alias("name_key"))
+    originals = merchants.select(name_key(F.col("name")).alias("name_key"))
     events = with_generations(events, originals, ["line_no", "step"])
     return events.where("step = 0 AND docs_after > 0").select(
         "line_no", "op", "match_name", F.col("merchant_name").alias("stored_name"), F.col("docs_after").alias("doc_count")

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paylake.functions.payments import DEFAULT_RULES, SilverRules, commission, is_clean
+from paylake.functions.payments import DEFAULT_RULES, SilverRules, commission, is_clean, utc_date
 from paylake.functions.rounding import cents
 from paylake.plans.sqltext import COMMISSION, round_exact
 from paylake.sources.readers import feed_key, read_payments
@@ -23,11 +23,6 @@ from paylake.sources.tables import DEFAULT_NAMESPACE, create_partitioned, replac
 LEDGER_COLUMNS = ["payee_tax_id", "posting_date", "credited_amount", "reversed_amount", "commission_total", "payout"]
 
 
-def _utc_date(instant: Column) -> Column:
-    """The UTC date of an instant, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
-
-
 def postings(
     feed: DataFrame, after: datetime.date | None = None, through: datetime.date | None = None, rules: SilverRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -37,7 +32,7 @@ def postings(
     out.  Copies of a version count once.  Sums are exact: they add whole cents.
     """
     versions = feed.select("txn_id", "ingested_at", "status", "amount", "txn_type", "payee_tax_id")
-    day = _utc_date(F.col("ingested_at"))
+    day = utc_date(F.col("ingested_at"))
     if after is not None:
         # Only payments with a version in these days can have a posting in them.
         moved = versions.where(day > F.lit(after)).select("txn_id").distinct()
@@ -60,7 +55,7 @@ def postings(
         day.alias("posting_date"), F.col("amount").alias("credited"), nothing.alias("reversed"), F.col("fee").alias("fee")
     )
     reversal = F.struct(
-        _utc_date(F.col("next_at")).alias("posting_date"),
+        utc_date(F.col("next_at")).alias("posting_date"),
         nothing.alias("credited"),
         F.col("amount").alias("reversed"),
         (-F.col("fee")).alias("fee"),

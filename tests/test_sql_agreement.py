@@ -21,6 +21,8 @@ MODULES = [
     "paylake.plans.collection",
     "paylake.plans.inbox",
     "paylake.plans.settlement",
+    "paylake.plans.payers",
+    "paylake.plans.published_totals",
     "paylake.plans.sql_reports",
     "paylake.streaming.jobs",
 ]
