@@ -16,16 +16,26 @@ from paylake.sources.tables import create_partitioned, replace_partitions, table
 PARTITION = "txn_date"
 
 
+def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` shuffled by ``keys`` into the session's number of shuffle partitions.
+
+    Left to itself, adaptive execution puts small partitions together by their
+    compressed size.  Payments compress well, so a task would hold many of them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def latest_versions(feed: DataFrame) -> DataFrame:
     """The newest version of each payment by publication time.
 
-    A ``row_number`` over (txn_id, newest first) filtered to 1 is planned as
-    a partial group limit before the shuffle and a final one after it, so
-    each task forwards one row per id.  Rows sharing id and publication time
-    are identical, so whichever of them is kept gives the same result.
+    Payments have few versions, so sorting what a task has read, before the
+    shuffle, would drop little and hold all of it in memory.  Rows are dealt by
+    id first; each task then sorts one shuffle partition, whose size doesn't
+    depend on that of the files.  Rows sharing id and publication time are
+    identical, so whichever of them is kept gives the same result.
     """
     w = Window.partitionBy("txn_id").orderBy(F.desc("ingested_at"))
-    return feed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return dealt(feed, "txn_id").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def merge_newest(spark: SparkSession, versions: DataFrame, name: str) -> DataFrame:
