@@ -37,7 +37,7 @@ from paylake.operators.aggregates import (
 )
 from paylake.operators.cleaning import cleaning_counts, to_silver
 from paylake.operators.joins import bounded_side
-from paylake.operators.newest import latest_versions
+from paylake.operators.newest import dealt, latest_versions
 from paylake.plans.sqltext import COMMISSION, PEAK, SILVER, TIER, round_exact
 from paylake.sources.readers import read_districts, read_payments
 from paylake.sources.schemas import PAYMENT_COLUMNS
@@ -701,9 +701,9 @@ FEED_RECONCILIATION_SQL = (
 def txn_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct feed row over all eleven columns (NULLs equal).
 
-    A hash aggregate on all columns; its partial phase drops most
-    redelivered copies before the shuffle."""
-    return read_payments(spark, data_dir).dropDuplicates()
+    Copies share their id, so rows are dealt by it first: each task then
+    compares the rows of one shuffle partition, not all that it has read."""
+    return dealt(read_payments(spark, data_dir), "txn_id").dropDuplicates()
 
 
 TXN_EXACT_DEDUP_SQL = "SELECT DISTINCT * FROM payment_txns"

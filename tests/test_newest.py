@@ -7,7 +7,7 @@ import datetime
 import pytest
 
 from paylake.operators.newest import latest_versions
-from paylake.plans.payment_reports import latest_txn_version
+from paylake.plans.payment_reports import latest_txn_version, txn_exact_dedup
 from paylake.sources.schemas import PAYMENT_SCHEMA
 
 NOON = datetime.datetime(2025, 3, 9, 12, tzinfo=datetime.UTC)
@@ -21,7 +21,7 @@ def version(txn, minute, status):
 ROWS = [version("A", 0, "pending"), version("A", 1, "completed"), version("A", 1, "completed"), version("B", 0, None)]
 
 
-@pytest.mark.parametrize("job,expected", [(latest_txn_version, [ROWS[1], ROWS[3]])])
+@pytest.mark.parametrize("job,expected", [(latest_txn_version, [ROWS[1], ROWS[3]]), (txn_exact_dedup, [ROWS[0], ROWS[1], ROWS[3]])])
 def test_scanned_rows_are_not_held(spark, scratch_dir, job, expected):
     spark.createDataFrame(ROWS, PAYMENT_SCHEMA).write.parquet(f"{scratch_dir}/payment_txns.parquet")
     found = job(spark, scratch_dir)
