@@ -7,6 +7,8 @@ dates that lose or gain a row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,15 +40,21 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return dealt(feed, "txn_id").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def merge_newest(spark: SparkSession, versions: DataFrame, name: str) -> DataFrame:
+def merge_newest(
+    spark: SparkSession,
+    versions: DataFrame,
+    name: str,
+    derive: Callable[[DataFrame], DataFrame] = lambda newest: newest,
+) -> DataFrame:
     """Merge payment versions into table ``name``, which keeps the newest of each id.
 
-    ``versions`` has txn_id, ingested_at, txn_date and any columns to store.  The
+    ``versions`` has txn_id, ingested_at, txn_date and any columns to store;
+    ``derive`` adds columns to the newest ones, so those needn't be shuffled.  The
     outcome depends only on the set of versions merged: their order, their
     split into batches and replays change nothing, and a replay writes nothing.
     A merge that was stopped half-way is put right when its batch comes again.
     """
-    fresh = latest_versions(versions)
+    fresh = derive(latest_versions(versions))
     if not table_exists(spark, name):
         return create_partitioned(spark, fresh, name, [PARTITION])
     table = spark.table(name)

@@ -295,7 +295,7 @@ def merge_silver(
     clean or not: an id whose newest version is no longer clean is absent from
     silver, and an older clean version that comes late stays out.
     """
-    stored = merge_newest(spark, with_silver_columns(batch.select(*PAYMENT_COLUMNS), rules), name)
+    stored = merge_newest(spark, batch.select(*PAYMENT_COLUMNS), name, lambda newest: with_silver_columns(newest, rules))
     return silver_rows(stored, rules).select(*SILVER_COLUMNS)
 
 

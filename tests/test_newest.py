@@ -6,9 +6,10 @@ import datetime
 
 import pytest
 
-from paylake.operators.newest import latest_versions
+from paylake.operators.newest import latest_versions, merge_newest
 from paylake.plans.payment_reports import latest_txn_version, txn_exact_dedup
 from paylake.sources.schemas import PAYMENT_SCHEMA
+from paylake.sources.tables import ensure_namespace
 
 NOON = datetime.datetime(2025, 3, 9, 12, tzinfo=datetime.UTC)
 
@@ -34,3 +35,11 @@ def test_scanned_rows_are_not_held(spark, scratch_dir, job, expected):
 def test_each_id_is_dealt_once(spark):
     plan = latest_versions(spark.createDataFrame(ROWS, PAYMENT_SCHEMA))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_columns_are_derived_from_newest_versions(spark):
+    ensure_namespace(spark, "derived_columns")
+    versions = spark.createDataFrame(ROWS, PAYMENT_SCHEMA)
+    for _ in range(2):
+        stored = merge_newest(spark, versions, "derived_columns.payments", lambda newest: newest.selectExpr("*", "upper(status) AS label"))
+        assert sorted((r.txn_id, r.label) for r in stored.collect()) == [("A", "COMPLETED"), ("B", None)]
