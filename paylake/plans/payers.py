@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paylake.functions.payments import DEFAULT_RULES, date_epoch_day, is_clean, normalize_time
 from paylake.functions.rounding import cents
-from paylake.operators.newest import latest_versions
+from paylake.operators.newest import dealt, latest_versions
 from paylake.operators.running import running_totals
 from paylake.sources.readers import read_payments
 from paylake.sources.tables import DEFAULT_NAMESPACE, publish_table
@@ -62,24 +62,46 @@ def find_bursts(feed: DataFrame, gap_minutes: int = 5, min_payments: int = 3) ->
     time are left out.  They are first added up per payer and minute, so even the
     busiest payer has no more rows to order than the feed has minutes.
     """
-    newest = latest_versions(feed.select("txn_id", "ingested_at", "payer_id", "txn_date", "txn_time", "status"))
     clock = normalize_time(F.col("txn_time"))
     of_day = F.substring(clock, 1, 2).try_cast("long") * 60 + F.substring(clock, 4, 2).try_cast("long")
-    minutes = newest.select("payer_id", "status", (date_epoch_day(F.col("txn_date")) * _MINUTES_A_DAY + of_day).alias("minute"))
-    minutes = minutes.where("minute IS NOT NULL").groupBy("payer_id", "minute")
-    minutes = minutes.agg(F.count(F.lit(1)).alias("payments"), F.count_if(F.col("status") == "rejected").alias("rejected"))
-
+    minute = (date_epoch_day(F.col("txn_date")) * _MINUTES_A_DAY + of_day).alias("minute")
+    # Only numbers travel with the ids, not the texts that they are read from.
+    rejected = (F.col("status") == "rejected").alias("rejected")
+    newest = latest_versions(feed.select("txn_id", "ingested_at", "payer_id", minute, rejected))
+    minutes = dealt(newest.where("minute IS NOT NULL"), "payer_id", "minute").groupBy("payer_id", "minute")
+    minutes = minutes.agg(F.count(F.lit(1)).alias("payments"), F.count_if("rejected").alias("rejected"))
+
+    # Running totals at a run's last minute, less those before its first, are the run's
+    # own: rows are sorted once and no run is gathered.
     in_order = Window.partitionBy("payer_id").orderBy("minute")
-    pause = F.col("minute") - F.lag("minute").over(in_order)
-    runs = minutes.withColumn("starts", F.when(pause <= gap_minutes, 0).otherwise(1))
-    runs = runs.withColumn("run", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    bursts = runs.groupBy("payer_id", "run").agg(
-        _minute_text(F.min("minute")).alias("started_at"),
-        _minute_text(F.max("minute")).alias("ended_at"),
-        F.sum("payments").alias("payment_count"),
-        F.sum("rejected").alias("rejected_count"),
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    minutes = dealt(minutes, "payer_id").select(
+        "*",
+        F.coalesce(F.col("minute") - F.lag("minute").over(in_order) > gap_minutes, F.lit(True)).alias("starts"),
+        F.coalesce(F.lead("minute").over(in_order) - F.col("minute") > gap_minutes, F.lit(True)).alias("ends"),
+        F.sum("payments").over(so_far).alias("all_payments"),
+        F.sum("rejected").over(so_far).alias("all_rejected"),
+    )
+
+    def at_start(value: Column) -> Column:
+        """``value``, which never falls, in the first minute of the row's run."""
+        return F.max(F.when(F.col("starts"), value)).over(so_far)
+
+    runs = minutes.select(
+        "payer_id",
+        "ends",
+        "minute",
+        at_start(F.col("minute")).alias("first"),
+        (F.col("all_payments") - at_start(F.col("all_payments") - F.col("payments"))).alias("payment_count"),
+        (F.col("all_rejected") - at_start(F.col("all_rejected") - F.col("rejected"))).alias("rejected_count"),
+    )
+    return runs.where(F.col("ends") & (F.col("payment_count") >= min_payments)).select(
+        "payer_id",
+        _minute_text(F.col("first")).alias("started_at"),
+        _minute_text(F.col("minute")).alias("ended_at"),
+        "payment_count",
+        "rejected_count",
     )
-    return bursts.where(F.col("payment_count") >= min_payments).drop("run")
 
 
 def payment_bursts(spark: SparkSession, data_dir: str, gap_minutes: int = 5, min_payments: int = 3) -> DataFrame:

@@ -36,6 +36,13 @@ def test_bursts_cross_midnight_and_end_after_the_gap(spark):
     }
 
 
+def test_bursts_gather_no_runs(spark):
+    feed = spark.createDataFrame([payment("A", 1, "10:00")], PAYMENT_SCHEMA)
+    plan = find_bursts(feed)._jdf.queryExecution().executedPlan().toString()
+    after_sorting = plan[: plan.index("Window")]
+    assert "Aggregate" not in after_sorting
+
+
 def test_scores_and_pairs_of_few_payers(spark, scratch_dir):
     rows = [payment(f"T{i}-{k}", 1 + i, "10:00", f"USR{i}", payee=f"M{k % 2}") for i in range(5) for k in range(1 + i // 2)]
     spark.createDataFrame(rows, PAYMENT_SCHEMA).write.parquet(f"{scratch_dir}/payment_txns.parquet")
