@@ -238,7 +238,7 @@ def _crowded_spans(contexts: DataFrame) -> DataFrame:
     strings = strings.select("row", "pos", "settled", "key", "reach", F.xxhash64(string).alias("string"))
     same = ["key", "reach", "string"]
     repeated = strings.groupBy(*same).agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    spans = strings.where("NOT settled").join(repeated, same).groupBy("row", "pos")
+    spans = strings.where("NOT settled").join(repeated.hint("merge"), same).groupBy("row", "pos")
     spans = spans.agg(F.max("reach").alias("most"), F.min("reach").alias("least"))
     return spans.select("row", (F.col("pos") - F.col("most")).alias("start"), (F.col("pos") - F.col("least") + LENGTH).alias("stop"))
 
@@ -252,6 +252,9 @@ def remove_repeats(documents: DataFrame, crowd: int = CROWD) -> DataFrame:
     doc_id, n_bytes, n_removed, n_spans (separate removed runs) and kept (the
     remaining bytes; a cut may split a character).  A null text is empty.
     ``crowd`` bounds what one task sorts and doesn't change the result.
+
+    Every table joined here grows with the corpus, and stored hashes take several
+    times their file size in memory, so none is broadcast, however small its files.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     texts = numbered(documents.select(F.col("doc_id").cast("long"), text), "row")
@@ -260,7 +263,7 @@ def remove_repeats(documents: DataFrame, crowd: int = CROWD) -> DataFrame:
     alike = found.groupBy("around").agg(one, (F.count("*") > 1).alias("settled"))
     alike = alike.select(F.when(F.col("settled"), F.col("around")).alias("around"), "settled", "one.*")
     alike = stored(alike, "surroundings")
-    whole = found.join(alike.where("settled").select("around"), "around")
+    whole = found.join(alike.where("settled").select("around").hint("merge"), "around")
     whole = whole.select("row", (F.col("pos") - BEFORE).alias("start"), (F.col("pos") + LENGTH).alias("stop"))
     whole = stored(whole, "settled-spans")
     discard(found)
@@ -271,9 +274,9 @@ def remove_repeats(documents: DataFrame, crowd: int = CROWD) -> DataFrame:
     shared = stored(shared.where("n > 1 AND NOT done").select("key", "n"), "shared-sides")
 
     def contexts(keys: DataFrame) -> DataFrame:
-        wanted = sides.join(keys.select("key"), "key").groupBy("row")
+        wanted = sides.join(keys.select("key").hint("merge"), "key").groupBy("row")
         wanted = wanted.agg(F.collect_list(F.struct("pos", "key", "settled", "is_left")).alias("wanted"))
-        rows = texts.join(wanted, "row").select("row", F.col("text").cast("binary"), "wanted")
+        rows = texts.join(wanted.hint("merge"), "row").select("row", F.col("text").cast("binary"), "wanted")
         return rows.mapInArrow(_context_rows, CONTEXT_SCHEMA)
 
     ends = contexts(shared.where(F.col("n") <= crowd)).repartition("key").sortWithinPartitions("key", "after")
@@ -284,7 +287,7 @@ def remove_repeats(documents: DataFrame, crowd: int = CROWD) -> DataFrame:
     ends = stored(ends, "spans")
     discard(alike)
     spans = whole.union(ends).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    marked = texts.join(spans, "row", "left").select("doc_id", F.col("text").cast("binary"), "spans.start", "spans.stop")
+    marked = texts.join(spans.hint("merge"), "row", "left").select("doc_id", F.col("text").cast("binary"), "spans.start", "spans.stop")
     return marked.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

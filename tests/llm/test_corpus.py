@@ -284,3 +284,10 @@ def test_more_languages_than_bits_in_a_word(spark):
 )
 def test_empty_table(documents, job):
     assert job(documents.limit(0)).count() == 0
+
+
+def test_cutting_repeats_broadcasts_no_table(spark):
+    texts = spark.createDataFrame([(i, f"{i} " + "one long passage " * 20) for i in range(3)], "doc_id long, text string")
+    found = repeated_strings.remove_repeats(texts)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert all(row.n_removed > 200 for row in found.collect())
