@@ -273,15 +273,18 @@ def remove_repeats(documents: DataFrame, crowd: int = CROWD) -> DataFrame:
     shared = sides.groupBy("key").agg(F.count("*").alias("n"), F.bool_and("settled").alias("done"))
     shared = stored(shared.where("n > 1 AND NOT done").select("key", "n"), "shared-sides")
 
-    def contexts(keys: DataFrame) -> DataFrame:
-        wanted = sides.join(keys.select("key").hint("merge"), "key").groupBy("row")
-        wanted = wanted.agg(F.collect_list(F.struct("pos", "key", "settled", "is_left")).alias("wanted"))
+    # The sides outnumber those that are shared by far, so they are matched only once.
+    matched = sides.join(shared.hint("merge"), "key").withColumn("crowded", F.col("n") > crowd)
+    matched = stored(matched.select("row", "pos", "key", "settled", "is_left", "crowded"), "matched-sides")
+
+    def contexts(sides: DataFrame) -> DataFrame:
+        wanted = sides.groupBy("row").agg(F.collect_list(F.struct("pos", "key", "settled", "is_left")).alias("wanted"))
         rows = texts.join(wanted.hint("merge"), "row").select("row", F.col("text").cast("binary"), "wanted")
         return rows.mapInArrow(_context_rows, CONTEXT_SCHEMA)
 
-    ends = contexts(shared.where(F.col("n") <= crowd)).repartition("key").sortWithinPartitions("key", "after")
+    ends = contexts(matched.where("NOT crowded")).repartition("key").sortWithinPartitions("key", "after")
     ends = ends.mapInArrow(_repeat_rows, "row long, start long, stop long")
-    crowded = shared.where(F.col("n") > crowd)
+    crowded = matched.where("crowded")
     if not crowded.isEmpty():
         ends = ends.union(_crowded_spans(stored(contexts(crowded), "crowded-surroundings")))
     ends = stored(ends, "spans")

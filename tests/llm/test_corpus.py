@@ -6,10 +6,12 @@ import hashlib
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paylake.llm import (
     embedding_duplicates,
@@ -23,6 +25,7 @@ from paylake.llm import (
     suffix_tree,
     token_counts,
 )
+from paylake.llm.storage import stored
 from paylake.llm.tokens import encoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row long, kept string"
@@ -291,3 +294,28 @@ def test_cutting_repeats_broadcasts_no_table(spark):
     found = repeated_strings.remove_repeats(texts)
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
     assert all(row.n_removed > 200 for row in found.collect())
+
+
+def test_storing_a_table_frees_what_it_shuffled(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    rows = stored(spark.range(1000).groupBy((F.col("id") % 100).alias("key")).count(), "counts")
+    deadline = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert rows.count() == 100
+
+
+def test_repeats_beyond_a_crowd_match_shared_sides_once(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(repeated_strings, "stored", lambda df, name: made.append(name) or stored(df, name))
+    texts = spark.createDataFrame([(i, f"{i} " + PASSAGE[:230] + f" {i}") for i in range(6)], "doc_id long, text string")
+    found = repeated_strings.remove_repeats(texts, crowd=3).collect()
+    assert all(row.n_removed >= 230 for row in found)
+    assert made.count("matched-sides") == 1 and "crowded-surroundings" in made
