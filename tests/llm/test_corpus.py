@@ -119,6 +119,56 @@ def test_suffix_tree_counts_and_base_score(documents):
         assert math.isclose(row.base_score, want, rel_tol=1e-9) and row.score <= 0
 
 
+def tree_by_brute_force(texts):
+    """Log-probability of a word after those before it, by plain counting."""
+    sequences = [["<", *words_of(t), None] for t in texts]
+    counts = Counter(w for s in sequences for w in s[1:])
+    total, once, twice = sum(counts.values()), *(sum(n == i for n in counts.values()) for i in (1, 2))
+    discount = min(once / (once + 2 * twice), 0.9)
+    after = [{}, {}, {}]
+    for s in sequences:
+        for i in range(1, len(s)):
+            for depth in range(1, min(i, 2) + 1):
+                after[depth].setdefault(tuple(s[i - depth : i]), Counter())[s[i]] += 1
+
+    def probability(word, context):
+        if not context:
+            return (counts[word] - discount if word in counts else discount * len(counts) + 1) / (total + 1)
+        parent = context[1:]
+        seen = after[len(context)].get(context, Counter())
+        n, listed = sum(seen.values()), {w: c for w, c in seen.items() if c > 1}
+        if not listed:
+            return probability(word, parent)
+        expected = {w: probability(w, parent) for w in listed}
+        rest = max(1 - sum(listed.values()) / n, 1e-12)
+        gain = sum(c * math.log(c / n / expected[w]) for w, c in listed.items())
+        gain += n * rest * math.log(rest / max(1 - sum(expected.values()), 1e-9))
+        if 2 * gain <= len(listed) * math.log(n + 1):
+            return probability(word, parent)
+        left = 1 - sum(c - 0.75 for c in listed.values()) / n
+        return max(listed.get(word, 0.75) - 0.75, 0) / n + left * probability(word, parent)
+
+    return probability, counts
+
+
+@pytest.mark.parametrize("share", [suffix_tree.HELD_SHARE, 0.01, 1])
+def test_suffix_tree_matches_brute_force(spark, monkeypatch, share):
+    """All contexts count, however rare, and wherever their entries are held."""
+    monkeypatch.setattr(suffix_tree, "HELD_SHARE", share)
+    draw = random.Random(3)
+    texts = [" ".join(draw.choices(WORDS[:40], k=30)) + " so it goes " + draw.choice(WORDS) for _ in range(30)]
+    texts += ["", "a rare pair", "a rare pair", "never seen a rare pair"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    probability, counts = tree_by_brute_force(texts[:-1])
+    for context in [(), ("<",), (b"so", b"it"), (b"rare",), (b"a", b"rare")]:
+        assert math.isclose(sum(probability(w, context) for w in [*counts, "unseen"]), 1)
+    scores = suffix_tree.score(rows, suffix_tree.train(rows.where(F.col("doc_id") < len(texts) - 1))).collect()
+    for row in scores:
+        s = ["<", *words_of(texts[row.doc_id]), None]
+        want = sum(math.log10(probability(s[i], tuple(s[max(0, i - 2) : i]))) for i in range(1, len(s)))
+        assert math.isclose(row.score, want, rel_tol=1e-9)
+
+
 def test_suffix_tree_of_one_text_without_repeats(spark):
     texts = spark.createDataFrame([(1, "one two three"), (2, "two four")], "doc_id long, text string")
     scores = suffix_tree.score(texts, suffix_tree.train(texts.where("doc_id = 1"))).collect()
