@@ -5,29 +5,18 @@ from __future__ import annotations
 import base64
 import json
 import os
-import re
 from functools import lru_cache
 
-import numpy as np
 import tiktoken
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # The same vocabulary in another format, which also lists the special tokens.
 TOKENIZER = "byte_bpe_50k.json"
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A space with white space on both sides: the only kind at which the pattern
-# above may match across, so that words can't be encoded one by one.
-_JOINED = re.compile(r"\s \s")
-_CACHED_WORDS = 1 << 18
-_LONGEST_CACHED = 48
 
 
 class Encoder:
-    """Encodes texts, remembering the ids of words met before.
-
-    The memory is bounded: it is emptied when it holds ``_CACHED_WORDS`` words.
-    A special token written out in a text gets its own id.
-    """
+    """Encodes whole texts; a special token written out in one gets its own id."""
 
     def __init__(self, folder: str) -> None:
         with open(os.path.join(folder, VOCABULARY), "rb") as lines:
@@ -36,29 +25,10 @@ class Encoder:
             special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
         ranks = {token: rank for token, rank in ranks.items() if rank not in special.values()}
         self._bpe = tiktoken.Encoding("corpus", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        # Texts in which words can't be encoded one by one.
-        self._whole = re.compile("|".join([_JOINED.pattern, *map(re.escape, special)]))
-        self._words: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self._bpe.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def packed_ids(self, text: str) -> bytes:
         """The text's token ids as little-endian unsigned 32-bit numbers."""
-        if self._whole.search(text):
-            return self._encode(text)
-        first, *words = text.split(" ")
-        parts = list(map(self._words.get, words))
-        if None in parts:
-            for i, part in enumerate(parts):
-                if part is None:
-                    word = words[i]
-                    parts[i] = self._words.get(word) or self._encode(" " + word)
-                    if len(word) <= _LONGEST_CACHED:
-                        if len(self._words) >= _CACHED_WORDS:
-                            self._words.clear()
-                        self._words[word] = parts[i]
-        return self._encode(first) + b"".join(parts)
+        return self._bpe.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 @lru_cache(maxsize=2)

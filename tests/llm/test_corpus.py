@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from paylake.llm import (
@@ -185,6 +186,16 @@ def test_token_ids_equal_those_of_the_tokenizer():
         assert encoder().packed_ids(text) == np.array(ids, "<u4").tobytes(), text[:80]
 
 
+def test_texts_are_encoded_in_one_call(monkeypatch):
+    """Encoding new words one by one takes several times as long."""
+    calls = []
+    for name in ("encode", "encode_to_numpy"):
+        real = getattr(tiktoken.Encoding, name)
+        monkeypatch.setattr(tiktoken.Encoding, name, lambda *a, real=real, **k: calls.append(a) or real(*a, **k))
+    encoder().packed_ids(" ".join(f"new{i}word" for i in range(100)))
+    assert len(calls) == 1
+
+
 def test_packing_round_trip(documents):
     pieces = packing.pack_documents(documents).collect()
     lengths = sorted(len(encoder().packed_ids(t or "")) // 4 + 1 for _, t in all_texts(documents))
