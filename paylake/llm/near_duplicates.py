@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm.components import connected_components
-from paylake.llm.storage import bucketed, discard, stored
+from paylake.llm.storage import bucketed, discard, small_batches, stored
 from paylake.llm.text import mix, shingle_hashes, text_chunks, word_hashes
 from paylake.sources.readers import table_path
 
@@ -36,6 +36,8 @@ REGISTERS = 128
 BAND_SIZE = 4
 # Ratio of neighbouring register levels; 2**64 levels of it fit 16 bits.
 LEVEL_RATIO = 1.001
+# Bytes of text that a task sketches at once.
+SKETCHED_BYTES = 1 << 18
 # Standard deviations by which an estimate may fall short before the exact test.
 MARGIN = 5.0
 # Sizes of sets that are treated alike when rare shingles are chosen: the bounds
@@ -76,7 +78,7 @@ def registers(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, texts = batch.columns
-        for first, end, data, offsets in text_chunks(texts):
+        for first, end, data, offsets in text_chunks(texts, SKETCHED_BYTES):
             hashes, bounds = shingle_hashes(*word_hashes(data, offsets), WORDS)
             sets = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
             sizes = np.array([len(s) for s in sets])
@@ -190,7 +192,8 @@ def _rare_keys(percent: int):
     """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Each set has far more keys than it takes itself, so few sets are taken at once.
+        for batch in (part.slice(at, 256) for part in batches for at in range(0, part.num_rows, 256)):
             found, left, counts = [], [], []
             for n, shared in zip(batch.column("n_shingles").to_pylist(), batch.column("shared")):
                 least, most = -(-percent * n // 100), 100 * n // percent
@@ -270,6 +273,11 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     have no shingles and stay alone; rows without a doc_id get a component
     only from linked rows that have one.
     """
+    with small_batches(documents.sparkSession):
+        return _grouped(documents, percent)
+
+
+def _grouped(documents: DataFrame, percent: int) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = rows.mapInArrow(_sketch, SKETCH_SCHEMA).withColumn("row", F.monotonically_increasing_id())
     rows = stored(rows, "sketches")

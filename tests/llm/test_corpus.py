@@ -10,6 +10,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from paylake.llm import (
     suffix_tree,
     token_counts,
 )
-from paylake.llm.storage import stored
+from paylake.llm.storage import SMALL_BATCH, stored
 from paylake.llm.tokens import encoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row long, kept string"
@@ -92,6 +93,36 @@ def test_near_duplicates_match_brute_force(documents):
             assert row.kept == (row.component_id == row.doc_id)
 
 
+def test_near_duplicates_take_long_texts_a_few_at_a_time(spark, monkeypatch, scratch_dir):
+    sketch, sizes = near_duplicates._sketch, os.path.join(scratch_dir, "sizes")
+
+    def watched(batches):
+        def noted():
+            for batch in batches:
+                with open(sizes, "a") as file:
+                    file.write(f"{batch.nbytes}\n")
+                yield batch
+
+        return sketch(noted())
+
+    monkeypatch.setattr(near_duplicates, "_sketch", watched)
+    length = 1 << 20
+    texts = spark.range(12, numPartitions=1).selectExpr("id AS doc_id", f"repeat(concat('word', id, ' '), {length // 6}) AS text")
+    assert near_duplicates.near_duplicates(texts).where("kept").count() == 12
+    with open(sizes) as file:
+        found = [int(size) for size in file]
+    assert sum(found) > 10 * length and max(found) < SMALL_BATCH + 2 * length
+
+
+def test_keys_of_many_sets_come_in_small_batches():
+    shared = [[{"n": 2, "shingle": 100 * i + k} for k in range(40)] for i in range(1000)]
+    columns = {"row": range(1000), "n_shingles": [40] * 1000, "shared": shared}
+    batch = pa.RecordBatch.from_pydict({name: pa.array(values) for name, values in columns.items()})
+    found = [keys.column(1).to_pylist() for keys in near_duplicates._rare_keys(75)([batch])]
+    assert {row for rows in found for row in rows} == set(range(1000))
+    assert all(len(set(rows)) <= 256 for rows in found)
+
+
 @pytest.mark.parametrize("crowd", [repeated_strings.CROWD, 3, 1])
 def test_repeated_strings_match_brute_force(documents, crowd):
     texts = [(t or "").encode() for _, t in all_texts(documents)]
