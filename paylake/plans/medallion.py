@@ -149,14 +149,27 @@ def medallion_refresh(spark: SparkSession, data_dir: str, namespace: str = DEFAU
 # ---------------------------------------------------------------- erasure and clean-up
 
 
-def _accounted(spark: SparkSession, namespace: str) -> dict[str, int]:
-    """Payments that each stored table accounts for: its rows, or the counts in gold."""
-    found = {}
-    for table in (BRONZE, SILVER):
-        found[table] = spark.table(_name(namespace, table)).count()
-    for table in (GOLD_TOP_DISTRICTS, GOLD_COMMISSION_BY_HOUR):
-        found[table] = spark.table(_name(namespace, table)).agg(F.sum("txn_count")).first()[0] or 0
-    return found
+def _accounted_in_gold(spark: SparkSession, namespace: str) -> dict[str, int]:
+    """Payments that each gold table accounts for: the sum of its counts."""
+    return {
+        table: spark.table(_name(namespace, table)).agg(F.sum("txn_count")).first()[0] or 0
+        for table in (GOLD_TOP_DISTRICTS, GOLD_COMMISSION_BY_HOUR)
+    }
+
+
+def _erase(spark: SparkSession, name: str, theirs: F.Column) -> tuple[int, int]:
+    """Rewrite a table without ``theirs``, if it holds any; its row counts before and after.
+
+    The counts are observed during the write, so they need no scan of their own.
+    """
+    rows = spark.table(name)
+    if rows.where(theirs).isEmpty():
+        count = rows.count()
+        return count, count
+    obs = Observation()
+    counted = rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(theirs).alias("erased"))
+    publish_table(spark, delete_matching(counted, theirs), name)
+    return obs.get["rows"], obs.get["rows"] - obs.get["erased"]
 
 
 def erase_payers(spark: SparkSession, payer_ids: Sequence[str], namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
@@ -170,16 +183,13 @@ def erase_payers(spark: SparkSession, payer_ids: Sequence[str], namespace: str =
     another call finishes the work.  Returns, per table, the payments accounted
     for before and after this call.
     """
-    before = _accounted(spark, namespace)
     theirs = F.col("payer_id").isin(list(payer_ids))
-    for table in (BRONZE, SILVER):
-        rows = spark.table(_name(namespace, table))
-        if not rows.where(theirs).isEmpty():
-            publish_table(spark, delete_matching(rows, theirs), _name(namespace, table))
+    rows = [(table, *_erase(spark, _name(namespace, table), theirs)) for table in (BRONZE, SILVER)]
+    before = _accounted_in_gold(spark, namespace)
     store_gold(spark, namespace)
     remove_replaced(spark)
-    after = _accounted(spark, namespace)
-    rows = [(table, before[table], after[table]) for table in before]
+    after = _accounted_in_gold(spark, namespace)
+    rows += [(table, before[table], after[table]) for table in before]
     return spark.createDataFrame(rows, "table_name string, txn_before long, txn_after long")
 
 

@@ -109,3 +109,18 @@ def test_erasure_equals_a_rebuild_without_the_payers(spark, monkeypatch, stop_af
     assert stored.where(F.col("payer_id").isin(gone)).isEmpty()
     again = medallion.erase_payers(spark, gone, ns).collect()
     assert all(r.txn_before == r.txn_after for r in again)
+
+
+def test_erasure_counts_rows_while_it_rewrites_them(spark, monkeypatch):
+    """Null payers and repeated rows stay; no scan only counts what is rewritten anyway."""
+    ns = _ns()
+    payers = ["a", "a", "b", "b", None]
+    rows = spark.createDataFrame([(p, "Lima", 5.0) for p in payers], "payer_id string, district string, amount double")
+    medallion.ensure_namespace(spark, ns)
+    table = medallion.publish_table(spark, rows, f"{ns}.bronze")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(table), "count", lambda _: pytest.fail("counted in a scan of its own"))
+        assert medallion._erase(spark, f"{ns}.bronze", F.col("payer_id").isin(["a", "nobody"])) == (5, 3)
+    assert sorted(str(r.payer_id) for r in spark.table(f"{ns}.bronze").collect()) == ["None", "b", "b"]
+    assert medallion._erase(spark, f"{ns}.bronze", F.col("payer_id").isin(["a"])) == (3, 3)
