op2_embedding_duplicates: look only at linked vectors of a window

Symptom: comparing windows of vectors takes most of the CPU time of op2_embedding_duplicates.
Evidence: in a profile, over half of a window's time went into checking all pairs of its 1,024 vectors against every earlier pass, though few of them link.
Fix: once the similarities are known, vectors without any link are left out of the checks and of the search for groups.
Effect: at 0.6 GB of input CPU 601 -> 383 s, shuffle 1.73 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 7184 -> 2129 s, shuffle 27.07 -> 27.07 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.94 GB, longest task 64 -> 82 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 0.6 GB of input CPU 568 -> 416 s, shuffle 1.44 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -163,7 +163,10 @@ def _compare_windows(cosine: float):
         own = blocks[:, number] == group
         linked = _linked(rows, rows, cosine) & (own[:, None] | own)
         np.fill_diagonal(linked, False)
-        nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        # Most vectors link with none near them, so only the others are looked at further.
+        some = linked.any(0) | linked.any(1)
+        linked, blocks = linked[some][:, some], blocks[some]
+        nodes, copies = rows["node"].to_numpy()[some], rows["copies"].to_numpy()[some]
         edges = _spanning(linked, nodes)
         for earlier in range(number):
             linked &= np.abs(blocks[:, None, earlier] - blocks[:, earlier]) > 1

@@ -10,6 +10,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -324,6 +325,20 @@ def test_embeddings_match_brute_force(spark):
         assert found[i].n_links == len(linked) and found[i].component_id == min([i, *linked])
 
 
+def test_only_linked_vectors_of_a_window_are_looked_at_further(monkeypatch):
+    units = np.eye(20)
+    units[7] = units[3]
+    rows = {"node": range(20), "unit": [u.tobytes() for u in units], "copies": [1] * 19 + [5], "blocks": [np.array([0, 4])] * 20}
+    rows = pd.DataFrame(rows).assign(**{"pass": 0, "group": 0})
+    sizes, spanning = [], embedding_duplicates._spanning
+    monkeypatch.setattr(embedding_duplicates, "_spanning", lambda links, nodes: sizes.append(len(nodes)) or spanning(links, nodes))
+    compare = embedding_duplicates._compare_windows(0.95)
+    assert compare(rows).values.tolist() == [[3, 3, 1], [7, 7, 1], [3, 7, 0]] and sizes == [2]
+    # A later pass whose window holds them again joins them but doesn't count the link twice.
+    assert compare(rows.assign(**{"pass": 1, "group": 4})).values.tolist() == [[3, 7, 0]]
+    assert compare(rows.drop(index=7)).empty
+
+
 def test_links_inside_a_dense_cluster_are_all_found(spark):
     """Half the vectors lie around one centre, most of them just too far apart to link."""
     draw = np.random.default_rng(3)
